@@ -10,8 +10,8 @@ from duka.schema import BAND_EDGES, BAND_LABELS, MONEY, NA_TOKENS
 # A number is an optional sign, digits, then optionally a point and more digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# The one accepted sale-time layout, captured into its six fields.
-SALE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# The one accepted sale-time layout.
+SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Money of this size or more does not fit the warehouse's decimal(12,2).
 MONEY_LIMIT = 10**10
@@ -30,11 +30,11 @@ def is_number(c: Column) -> Column:
 def parse_sale_time(c: Column) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' into TIMESTAMP_NTZ, NULL when the text is not a real time.
 
-    The fields are taken by pattern and assembled with try_make_timestamp_ntz, so the result
-    never depends on the session time zone and impossible dates (Feb 30, month 0) are NULL.
+    The layout is checked by pattern, then the text is cast to TIMESTAMP_NTZ, which checks
+    the calendar (Feb 30, month 0 and hour 24 give NULL) and never depends on the session
+    time zone.
     """
-    fields = [F.regexp_extract(c, SALE_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(SALE_TIME_PATTERN), F.try_make_timestamp_ntz(*fields))
+    return F.when(c.rlike(SALE_TIME_PATTERN), c).try_cast("timestamp_ntz")
 
 
 def round_money(c: Column) -> Column:
