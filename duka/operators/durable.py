@@ -2,11 +2,13 @@
 
 Long iterative jobs and jobs that read the same intermediate twice freeze it with
 ``DataFrame.checkpoint()``.  The folder is the one the session names in
-``spark.checkpoint.dir``; nothing here falls back to a machine-local folder.
+``spark.checkpoint.dir``.  Only a local-mode session without that setting gets a fresh
+temporary folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared folder to find; use a fresh local one.
+        configured = tempfile.mkdtemp(prefix="duka-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -37,3 +43,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
