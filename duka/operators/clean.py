@@ -59,8 +59,12 @@ def with_reason(survivors: DataFrame) -> DataFrame:
     return survivors.withColumn("reason", rejection_reason(survivors))
 
 
-def to_sales_rows(valid: DataFrame) -> DataFrame:
-    """Cast, round, fill and derive the 19 warehouse columns from valid survivor lines."""
+def to_sales_rows(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Cast, round, fill and derive the 19 warehouse columns from valid survivor lines.
+
+    ``keep`` names extra input columns (such as the line key) to carry along at the end.
+    """
+    keep = keep or []
     ts = parse_sale_time(F.col("transaction_date"))
     amount = to_money(round_money(_number_or_null(F.col("total_amount"))))
     staged = valid.select(
@@ -76,6 +80,7 @@ def to_sales_rows(valid: DataFrame) -> DataFrame:
         F.coalesce(F.col("mpesa_ref"), F.lit("N/A")).alias("mpesa_ref"),
         F.coalesce(F.col("payment_method") == F.lit("M-Pesa"), F.lit(False)).alias("is_mpesa"),
         "customer_phone",
+        *keep,
     )
     cal = calendar_parts(F.col("transaction_date"))
     staged = staged.select(
@@ -83,7 +88,7 @@ def to_sales_rows(valid: DataFrame) -> DataFrame:
         *[expr.alias(name) for name, expr in cal.items()],
         revenue_band(F.col("amount")).alias("revenue_band"),
     )
-    return staged.select(*SALES_COLUMN_NAMES)
+    return staged.select(*SALES_COLUMN_NAMES, *keep)
 
 
 def survivors_with_reason(lines: DataFrame) -> DataFrame:
@@ -97,6 +102,12 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     return to_sales_rows(survivors.filter(F.col("reason").isNull()))
 
 
+def clean_sales_with_arrival(lines: DataFrame) -> DataFrame:
+    """clean_sales rows plus the (source_file, line_no) of the line each one kept."""
+    survivors = survivors_with_reason(lines)
+    return to_sales_rows(survivors.filter(F.col("reason").isNull()), keep=LINE_KEY)
+
+
 def quarantine(lines: DataFrame, survivors: DataFrame | None = None) -> DataFrame:
     """Lines that cannot become a sale: NULL ids ('null_id') and rejected survivors."""
     if survivors is None:
