@@ -1,7 +1,9 @@
 """Cutting lineage on the cluster's shared checkpoint folder.
 
-Long iterative jobs and jobs that read the same intermediate twice freeze it with
-``DataFrame.checkpoint()``.  The folder is the one the session names in
+Long iterative jobs and jobs that read the same intermediate twice freeze it: the
+intermediate is written once as Parquet to a fresh folder under the checkpoint folder
+and read back.  (``DataFrame.checkpoint(eager=True)`` would compute an unpersisted
+input twice, once for its count and once for the checkpoint write.)  The folder is the one the session names in
 ``spark.checkpoint.dir``.  Only a local-mode session without that setting gets a fresh
 temporary folder; on a cluster the setting is required.
 """
@@ -33,10 +35,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the checkpoint folder and return a DataFrame reading it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and return a DataFrame reading it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -49,6 +49,18 @@ def validate_raw_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     return quarantine(landing.listed_lines(lines))
 
 
+def quarantine_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per object and reason, how many of its lines the quarantine holds.
+
+    Tells the team which landed files carry the bad lines and of what kind, so they can
+    be fixed at the source: source_file, reason, lines, first_line.
+    """
+    q = quarantine(landing.listed_lines(lines))
+    return q.groupBy("source_file", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), F.min("line_no").alias("first_line")
+    )
+
+
 def duplicate_id_conflicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     return dedup.duplicate_id_conflicts(landing.listed_lines(lines))
 
@@ -214,6 +226,7 @@ raw_null_profile_from_dir = _landing(raw_null_profile)
 file_row_counts_from_dir = _landing(file_row_counts)
 validate_raw_rows_from_dir = _landing(validate_raw_rows)
 duplicate_id_conflicts_from_dir = _landing(duplicate_id_conflicts)
+quarantine_summary_from_dir = _landing(quarantine_summary)
 payment_label_variants_from_dir = _landing(payment_label_variants)
 phone_format_issues_from_dir = _landing(phone_format_issues)
 late_arrivals_from_dir = _landing(late_arrivals)

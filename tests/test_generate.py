@@ -1,0 +1,35 @@
+"""The seeded generator: domains, counts per month and independence of partitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from duka.operators.clean import clean_sales, quarantine
+from duka.schema import PAYMENT_METHODS
+from duka.sources.generate import CATEGORIES, COUNTIES, SHOPS, generate_sales
+from duka.sources.landing import listed_lines
+
+
+def test_generated_months_are_valid_and_reproducible(spark):
+    months = [(2026, 1), (2026, 2), (2026, 3)]
+    g = generate_sales(spark, months, rows_per_month=500, seed=42)
+    rows = g.collect()
+    assert len(rows) == 1500
+    per = {}
+    for r in rows:
+        per[r.period] = per.get(r.period, 0) + 1
+        assert r.transaction_id.startswith(f"TXN-{r.period.replace('_', '')}-")
+        assert r.shop_name in SHOPS and r.county in COUNTIES and r.product_category in CATEGORIES
+        assert r.payment_method in PAYMENT_METHODS
+        assert (r.mpesa_ref is not None) == (r.payment_method == "M-Pesa")
+        assert 50 <= float(r.total_amount) <= 150000 and 1 <= int(r.quantity) <= 20
+        assert 7 <= int(r.transaction_date[11:13]) <= 21 and 1 <= int(r.transaction_date[8:10]) <= 28
+    assert per == {"2026_01": 500, "2026_02": 500, "2026_03": 500}
+    again = sorted(tuple(r) for r in generate_sales(spark, months, 500, 42).repartition(7).collect())
+    assert again == sorted(tuple(r) for r in rows)
+    lines = g.withColumn("source_file", F.format_string("raw/sales_%s.csv", F.col("period"))).withColumn(
+        "line_no", F.monotonically_increasing_id()
+    )
+    listed = listed_lines(lines)
+    assert quarantine(listed).count() == 0
+    assert clean_sales(listed).count() == g.select("transaction_id").distinct().count()
