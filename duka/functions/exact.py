@@ -25,5 +25,6 @@ def exact_mean(total: Column, count: Column, precision: int = 16) -> Column:
 def exact_share(part: Column, whole: Column, precision: int = 22) -> Column:
     """100 * part / whole rounded to two places; NULL when whole is NULL or 0."""
     hundred = F.lit(100).cast("decimal(3,0)")
-    q = F.when(whole != F.lit(0), F.try_divide(hundred * part, whole))
-    return F.round(q, 2).cast(f"decimal({precision},2)")
+    # try_divide gives NULL for a zero divisor, so ``whole`` (often a scalar subquery)
+    # is referenced once and evaluated once.
+    return F.round(F.try_divide(hundred * part, whole), 2).cast(f"decimal({precision},2)")

@@ -32,25 +32,25 @@ def high_amount_outliers(sales: DataFrame, q: float = 0.999, accuracy: int = 100
     """Sales above the exact ``q`` quantile of their category (amount at rank ceil(q*n)).
 
     Sorting a whole category in one task would not survive a category holding a third of
-    all sales, so the exact threshold is found in two steps.  A quantile sketch gives a
-    lower bound ``floor_amt`` whose rank is safely below ceil(q*n) (its rank error is at
-    most n / accuracy); then only the tail at or above that bound, about
-    (1 - q + margin) of the rows, is ranked exactly, offset by the count of rows below it.
+    all sales, so the exact threshold is found in two steps.  One aggregation gives each
+    category's count n and, from a quantile sketch, a lower bound ``_floor`` whose rank is
+    safely below ceil(q*n) (the sketch's rank error is at most n / accuracy).  Only the
+    tail at or above that bound, about (1 - q + margin) of the rows, is then ranked
+    exactly: a tail row's rank is n - (tail size) + its position in the tail.
     """
     margin = max(1.0 - q, 10.0 / accuracy)
-    amounts = sales.filter(F.col("amount").isNotNull())
-    stats = amounts.groupBy("product_category").agg(
+    amounts = sales.filter(F.col("amount").isNotNull()).select("transaction_id", "product_category", "amount")
+    stats = amounts.groupBy(F.col("product_category").alias("_cat")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("amount", max(q - margin, 0.0), accuracy).alias("_floor"),
     )
+    joined = amounts.join(stats, amounts["product_category"].eqNullSafe(stats["_cat"]))
+    tail = joined.filter(F.col("amount") >= F.col("_floor"))
+    per_cat = Window.partitionBy("_cat")
+    rank = F.col("_n") - F.count(F.lit(1)).over(per_cat) + F.row_number().over(per_cat.orderBy("amount"))
+    ranked = tail.withColumn("_rank", rank)
     target = F.ceil(F.lit(q) * F.col("_n"))
-    tagged = amounts.join(stats.withColumnRenamed("product_category", "_cat"), amounts["product_category"].eqNullSafe(F.col("_cat")))
-    below = tagged.filter(F.col("amount") < F.col("_floor")).groupBy("_cat").agg(F.count(F.lit(1)).alias("_below"))
-    tail = tagged.filter(F.col("amount") >= F.col("_floor"))
-    tail = tail.join(below, tail["_cat"].eqNullSafe(below["_cat"]), "left").drop(below["_cat"])
-    w = Window.partitionBy("_cat").orderBy("amount")
-    ranked = tail.withColumn("_rank", F.coalesce(F.col("_below"), F.lit(0)) + F.row_number().over(w))
-    threshold = F.max(F.when(F.col("_rank") == target, F.col("amount"))).over(Window.partitionBy("_cat"))
+    threshold = F.max(F.when(F.col("_rank") == target, F.col("amount"))).over(per_cat)
     return (
         ranked.withColumn("threshold", threshold)
         .filter(F.col("amount") > F.col("threshold"))
