@@ -23,7 +23,7 @@ from duka.operators.clean import survivors_with_reason, to_sales_rows
 from duka.operators.durable import freeze, path_exists
 from duka.schema import LINE_KEY, RAW_LINE_SCHEMA, SALES_KEY
 from duka.sources.landing import listed_lines
-from duka.sources.warehouse import create_sales_table, insert_if_absent
+from duka.sources.warehouse import create_sales_table, drop_stored, insert_if_absent
 from duka.streaming.common import file_stream, run_to_completion
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, table: str, state_dir: str) ->
     if path_exists(spark, rejected_dir):
         earlier = spark.read.parquet(rejected_dir).filter(F.col("batch_id") < batch_id).select(SALES_KEY)
         candidates = candidates.join(earlier, SALES_KEY, "left_anti")
-    stored = spark.table(table).select(SALES_KEY)
-    fresh = freeze(candidates.join(stored, SALES_KEY, "left_anti"))
+    spark.catalog.refreshTable(table)
+    fresh = freeze(drop_stored(candidates, spark.table(table), SALES_KEY))
     rejected = fresh.filter(F.col("reason").isNotNull())
     rejected.select(SALES_KEY).write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
     null_ids = listed.filter(F.col(SALES_KEY).isNull()).select(*LINE_KEY, SALES_KEY, F.lit("null_id").alias("reason"))
