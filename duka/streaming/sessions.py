@@ -1,9 +1,20 @@
 """Shopping sessions per customer over a stream of stored sales, in any arrival order.
 
-A late event can extend or join sessions computed earlier, so each micro-batch appends
-its events to an event store and recomputes the sessions of only the customers it
-touched, from all their stored events.  The result for a customer is the session set of
-the latest batch that touched it.
+A session is a maximal run of a customer's purchases, each at most ``gap`` after the one
+before.  A new purchase at time t can only change sessions that lie within ``gap`` of t,
+so each micro-batch
+
+  1. stores its purchases (partitioned by day),
+  2. finds, per touched customer, the current sessions overlapping
+     [first new purchase - gap, last new purchase + gap] and retires them,
+  3. recomputes sessions from the customer's stored purchases in the span those retired
+     sessions and the new purchases cover, and stores them as this batch's version.
+
+Sessions outside that span cannot merge with anything inside it, so they stay as they
+are.  A stream that arrives roughly in time order therefore touches only recent days of
+history; reads of stored purchases and sessions are pruned by day.  The current
+sessions are the stored versions that no later batch retired.  A replayed batch reads
+only the state of earlier batches and rewrites its own folders.
 """
 
 from __future__ import annotations
@@ -14,12 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duka.functions.columns import customer_key
+from duka.operators.durable import freeze, path_exists
 from duka.operators.sessions import sessions
 from duka.schema import SALES_SCHEMA
 from duka.streaming.common import file_stream, run_to_completion
 
 GAP = dt.timedelta(minutes=30)
 
+SESSION_COLUMNS = ["customer", "session_start", "session_end", "purchases", "revenue"]
+
 
 def _events(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("customer_phone").isNotNull() & F.col("transaction_date").isNotNull()).select(
@@ -32,16 +46,75 @@ def customer_sessions(sales: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     return sessions(_events(sales), "customer", "transaction_date", "amount", gap, "transaction_id")
 
 
+def _read(spark: SparkSession, path: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if before is not None:
+        df = df.filter(F.col("batch_id") < before)
+    if upto is not None:
+        df = df.filter(F.col("batch_id") <= upto)
+    return df
+
+
+def current_sessions(spark: SparkSession, root: str, before: int | None = None, min_end_day: dt.date | None = None) -> DataFrame | None:
+    """Stored session versions not retired by any batch (earlier than ``before``)."""
+    stored = _read(spark, f"{root}/sessions", before=before)
+    if stored is None:
+        return None
+    if min_end_day is not None:
+        stored = stored.filter(F.col("end_day") >= F.lit(min_end_day))
+    retired = _read(spark, f"{root}/retired", before=before)
+    if retired is not None:
+        if min_end_day is not None:
+            retired = retired.filter(F.col("end_day") >= F.lit(min_end_day))
+        gone = retired.select("customer", "session_start", F.col("version").alias("batch_id"))
+        stored = stored.join(gone, ["customer", "session_start", "batch_id"], "left_anti")
+    return stored
+
+
 def sessions_batch(batch: DataFrame, batch_id: int, state_dir: str, gap: dt.timedelta) -> None:
     spark = batch.sparkSession
-    events_dir = f"{state_dir.rstrip('/')}/events"
-    out_dir = f"{state_dir.rstrip('/')}/sessions"
-    _events(batch).write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
-    every = spark.read.parquet(events_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    touched = spark.read.parquet(f"{events_dir}/batch_id={batch_id}").select("customer").distinct()
-    mine = every.join(touched, "customer", "left_semi")
-    sessions(mine, "customer", "transaction_date", "amount", gap, "transaction_id").write.mode("overwrite").parquet(
-        f"{out_dir}/batch_id={batch_id}"
+    root = state_dir.rstrip("/")
+    new = freeze(_events(batch).withColumn("day", F.to_date("transaction_date")), "session-events")
+    new.write.mode("overwrite").partitionBy("day").parquet(f"{root}/events/batch_id={batch_id}")
+    touched = new.groupBy("customer").agg(F.min("transaction_date").alias("_lo"), F.max("transaction_date").alias("_hi"))
+    span = touched.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    session_schema = "customer string, session_start timestamp_ntz, session_end timestamp_ntz, purchases bigint, revenue decimal(22,2), end_day date"
+    if span is None or span["lo"] is None:
+        spark.createDataFrame([], session_schema).write.mode("overwrite").parquet(f"{root}/sessions/batch_id={batch_id}")
+        return
+    current = current_sessions(spark, root, before=batch_id, min_end_day=(span["lo"] - gap).date())
+    window_lo, window_hi = F.col("_lo") - F.lit(gap), F.col("_hi") + F.lit(gap)
+    if current is not None:
+        affected = freeze(
+            current.join(touched, "customer")
+            .filter((F.col("session_end") >= window_lo) & (F.col("session_start") <= window_hi))
+            .select("customer", "session_start", "session_end", F.col("batch_id").alias("version"), "end_day"),
+            "session-affected",
+        )
+        reach = affected.groupBy("customer").agg(F.min("session_start").alias("_alo"), F.max("session_end").alias("_ahi"))
+        region = touched.join(reach, "customer", "left").select(
+            "customer",
+            F.least("_lo", F.coalesce("_alo", "_lo")).alias("_rlo"),
+            F.greatest("_hi", F.coalesce("_ahi", "_hi")).alias("_rhi"),
+        )
+    else:
+        affected = None
+        region = touched.select("customer", F.col("_lo").alias("_rlo"), F.col("_hi").alias("_rhi"))
+    region = freeze(region, "session-region")
+    bounds = region.agg(F.min("_rlo").alias("lo"), F.max("_rhi").alias("hi")).first()
+    stored_events = _read(spark, f"{root}/events", upto=batch_id).filter(
+        F.col("day").between(F.lit(bounds["lo"].date()), F.lit(bounds["hi"].date()))
+    )
+    in_region = stored_events.join(region, "customer").filter(
+        (F.col("transaction_date") >= F.col("_rlo")) & (F.col("transaction_date") <= F.col("_rhi"))
+    )
+    fresh = sessions(in_region, "customer", "transaction_date", "amount", gap, "transaction_id")
+    fresh.withColumn("end_day", F.to_date("session_end")).write.mode("overwrite").parquet(f"{root}/sessions/batch_id={batch_id}")
+    retired_schema = "customer string, session_start timestamp_ntz, session_end timestamp_ntz, version int, end_day date"
+    (affected if affected is not None else spark.createDataFrame([], retired_schema)).write.mode("overwrite").parquet(
+        f"{root}/retired/batch_id={batch_id}"
     )
 
 
@@ -57,6 +130,4 @@ def stream_customer_sessions(
         .start()
     )
     run_to_completion(query)
-    out = spark.read.parquet(f"{state_dir.rstrip('/')}/sessions")
-    latest = out.groupBy("customer").agg(F.max("batch_id").alias("batch_id"))
-    return out.join(latest, ["customer", "batch_id"]).select("customer", "session_start", "session_end", "purchases", "revenue")
+    return current_sessions(spark, state_dir.rstrip("/")).select(*SESSION_COLUMNS)

@@ -90,3 +90,28 @@ def test_hourly_windows_drop_late_rows_like_a_running_max(spark):
             want[key] = want.get(key, 0) + 1
         best = t if best is None else max(best, t)
     assert got == want
+
+
+def test_sessions_stream_matches_batch_in_any_order(spark):
+    from duka.schema import SALES_SCHEMA
+    from duka.streaming import sessions as sess
+
+    rnd = random.Random(9)
+    base = dt.datetime(2025, 5, 1, 8, 0)
+    rows = []
+    for i in range(150):
+        cust = rnd.choice(["0711", "0722", "0733.0", "0744"])
+        t = base + dt.timedelta(minutes=rnd.choice([0, 10, 25, 31, 40, 70]) * rnd.randint(0, 30))
+        rows.append((f"id{i:03d}", t, cust, Decimal("5.00")))
+    rnd.shuffle(rows)
+    cols = [f.name for f in SALES_SCHEMA.fields]
+    full = []
+    for tid, t, phone, amount in rows:
+        d = dict.fromkeys(cols)
+        d.update(transaction_id=tid, transaction_date=t, customer_phone=phone, amount=amount)
+        full.append(tuple(d[c] for c in cols))
+    folder = scratch_path(spark, "sales")
+    _land(spark, full, folder, SALES_SCHEMA, chunk=20)
+    got = sess.stream_customer_sessions(spark, folder, scratch_path(spark, "st"), scratch_path(spark, "ck"), files_per_batch=1)
+    want = sess.customer_sessions(spark.createDataFrame(full, SALES_SCHEMA))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
