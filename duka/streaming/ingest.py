@@ -43,14 +43,15 @@ def ingest_batch(lines: DataFrame, batch_id: int, table: str, state_dir: str) ->
     # stored-key filter, the quarantine and the insert.
     candidates = freeze(candidates, "ingest-candidates")
     spark.catalog.refreshTable(table)
-    fresh = freeze(drop_stored(candidates, spark.table(table), SALES_KEY), "ingest-fresh")
+    bound = candidates.count()
+    fresh = freeze(drop_stored(candidates, spark.table(table), SALES_KEY, key_count_bound=bound), "ingest-fresh")
     rejected = fresh.filter(F.col("reason").isNotNull())
     rejected.select(SALES_KEY).write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
     null_ids = listed.filter(F.col(SALES_KEY).isNull()).select(*LINE_KEY, SALES_KEY, F.lit("null_id").alias("reason"))
     null_ids.unionByName(rejected.select(*LINE_KEY, SALES_KEY, "reason")).write.mode("overwrite").parquet(
         f"{quarantine_dir}/batch_id={batch_id}"
     )
-    result = insert_if_absent(to_sales_rows(fresh.filter(F.col("reason").isNull())), table)
+    result = insert_if_absent(to_sales_rows(fresh.filter(F.col("reason").isNull())), table, key_count_bound=bound)
     log.info("ingest batch %d: %d rows inserted", batch_id, result.inserted_count)
     return result.inserted_count
 
