@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from duka.operators import dedup, profile
 from duka.operators.clean import clean_sales as _clean_sales
 from duka.operators.clean import quarantine
+from duka.plans.jobs import clean_sales_logged as _clean_logged
 from duka.schema import COMPARED_COLUMNS, SALES_KEY
 from duka.sources import landing
 from duka.sources.tables import raw_files, raw_lines, stored_sales
@@ -27,6 +28,12 @@ def clean_sales(files: DataFrame, lines: DataFrame) -> DataFrame:
     return _clean_sales(landing.listed_lines(lines))
 
 
+def clean_sales_logged(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """clean_sales as a job step: logs the dedup counts and NULLs per cleaned column."""
+    landing.log_extract_summary(files, lines)
+    return _clean_logged(landing.listed_lines(lines))
+
+
 def dedup_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     return dedup.dedup_audit(landing.listed_lines(lines))
 
@@ -219,7 +226,7 @@ def _listing(fn):
 
 
 extract_raw_sales_from_dir = _landing(extract_raw_sales)
-clean_sales_from_dir = _landing(clean_sales)
+clean_sales_from_dir = _landing(clean_sales_logged)
 dedup_audit_from_dir = _landing(dedup_audit)
 null_profile_from_dir = _landing(null_profile)
 raw_null_profile_from_dir = _landing(raw_null_profile)
