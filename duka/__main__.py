@@ -1,6 +1,6 @@
 """Command line: run the batch ETL or print a report.
 
-    python -m duka etl --tables DIR --table sales [--location PATH] [--quarantine PATH] [--reports PATH]
+    python -m duka etl --tables DIR --table sales [--location PATH] [--buckets N] [--quarantine PATH] [--reports PATH]
     python -m duka report NAME --tables DIR [--rows N]
 
 ``--tables`` is a folder with raw_files.parquet and raw_transactions.parquet (and
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("--tables", required=True)
     etl.add_argument("--table", default="sales")
     etl.add_argument("--location")
+    etl.add_argument("--buckets", type=int, help="hash the table into this many buckets by transaction_id")
     etl.add_argument("--quarantine")
     etl.add_argument("--reports")
     rep = sub.add_parser("report", help="print one report")
@@ -49,8 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
     spark = SparkSession.builder.appName("duka").getOrCreate()
     if args.command == "etl":
-        if args.location:
-            create_sales_table(spark, args.table, args.location)
+        if args.location or args.buckets:
+            create_sales_table(spark, args.table, args.location, args.buckets)
         run = jobs.run_sales_etl(
             raw_files(spark, args.tables), raw_lines(spark, args.tables), args.table, args.quarantine, args.reports
         )
