@@ -44,3 +44,40 @@ def test_reads_by_header_name_in_arrival_order(spark):
     assert (t4.transaction_id, t4.mpesa_ref, t4.customer_phone) == ("T4", None, "0714")
     t5 = got[("raw/2026/02/sales_2026_02_000.csv", 2)]
     assert t5.customer_phone is None and t5.payment_method == "Cash"
+
+
+def test_line_numbers_survive_many_splits(spark):
+    root = scratch_path(spark, "bucket")
+    key = "raw/2026/03/sales_2026_03_000.csv"
+    path = os.path.join(root.replace("file:", ""), key)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    # A made-up file of 60,000 lines, long enough to be read as many splits.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n")
+        for i in range(1, 60001):
+            f.write(f"T{i % 997},2026-03-01 10:00:00,Shop {i},North,Food,1,1.00,{i}.00,Cash,,07{i:08d}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        lines = read_landing_csv(spark, root)
+        got = {r.line_no: r.total_amount for r in lines.select("line_no", "total_amount").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 60000
+    assert all(got[i] == f"{i}.00" for i in range(1, 60001))
+
+
+def test_landed_csv_reads_back_in_arrival_order(spark):
+    from pyspark.sql import functions as F
+
+    from duka.operators.clean import clean_sales
+    from duka.plans.jobs import land_raw_csv
+    from duka.sources.tables import raw_lines
+
+    data_root = os.environ["TEST_DATA_DIR"]
+    original = raw_lines(spark, f"{data_root}/sf0.001").filter(F.col("source_file").startswith("raw/2023"))
+    root = scratch_path(spark, "landing")
+    land_raw_csv(original, f"{root}/raw")
+    back = read_landing_csv(spark, root)
+    want = sorted(tuple(r) for r in clean_sales(listed_lines(original)).collect())
+    got = sorted(tuple(r) for r in clean_sales(listed_lines(back)).collect())
+    assert got == want
