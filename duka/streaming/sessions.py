@@ -111,7 +111,6 @@ def sessions_batch(batch: DataFrame, batch_id: int, state_dir: str, gap: dt.time
     else:
         affected = None
         region = touched.select("customer", F.col("_lo").alias("_rlo"), F.col("_hi").alias("_rhi"))
-    region = freeze(region, "session-region")
     bounds = region.agg(F.min("_rlo").alias("lo"), F.max("_rhi").alias("hi")).first()
     stored_events = _read(spark, f"{root}/events", upto=batch_id).filter(
         F.col("month").between(F.lit(_month_of(bounds["lo"])), F.lit(_month_of(bounds["hi"])))
