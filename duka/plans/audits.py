@@ -30,7 +30,6 @@ def clean_sales(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def clean_sales_logged(files: DataFrame, lines: DataFrame) -> DataFrame:
     """clean_sales as a job step: logs the dedup counts and NULLs per cleaned column."""
-    landing.log_extract_summary(files, lines)
     return _clean_logged(landing.listed_lines(lines))
 
 
