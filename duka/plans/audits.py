@@ -34,6 +34,7 @@ def clean_sales_logged(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def dedup_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines in, lines without id, distinct ids kept and duplicates removed by keep-first."""
     return dedup.dedup_audit(landing.listed_lines(lines))
 
 
@@ -43,10 +44,12 @@ def null_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def raw_null_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """NULL counts per raw sale column after missing-value tokens, before any cleaning."""
     return profile.raw_null_profile(landing.listed_lines(lines))
 
 
 def file_row_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines per listed object, 0 for header-only or empty objects."""
     return landing.file_line_counts(files, lines)
 
 
@@ -68,22 +71,27 @@ def quarantine_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def duplicate_id_conflicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ids on two or more lines: line count, distinct versions and the line that wins."""
     return dedup.duplicate_id_conflicts(landing.listed_lines(lines))
 
 
 def skipped_objects(files: DataFrame) -> DataFrame:
+    """Objects the ingest does not read, with the reason (outside_prefix or not_csv)."""
     return landing.skipped_objects(files)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
+    """Distinct headers of listed objects: files, missing and extra columns, reordering."""
     return profile.header_drift(landing.listed_objects(files))
 
 
 def payment_label_variants(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Non-canonical payment labels, their line counts and the label they likely mean."""
     return profile.payment_label_variants(landing.listed_lines(lines))
 
 
 def phone_format_issues(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Malformed phones grouped by kind of defect, with counts and an example."""
     return profile.phone_format_issues(landing.listed_lines(lines))
 
 
@@ -186,14 +194,17 @@ def reconciliation_of(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_audit(files: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Offered rows of a load: inserted, already stored unchanged, already stored changed."""
     return load_audit_of(clean_sales(files, lines), stored)
 
 
 def resent_key_conflicts(files: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cleaned rows whose id is stored with other values (the stored row stands)."""
     return resent_key_conflicts_of(clean_sales(files, lines), stored)
 
 
 def raw_vs_stored_reconciliation(files: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per (year, month): ids only in the cleaned landing data, only stored, or in both."""
     return reconciliation_of(clean_sales(files, lines), stored)
 
 
