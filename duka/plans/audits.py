@@ -6,16 +6,16 @@ comparisons with the warehouse join cleaned rows to stored rows on transaction_i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duka.operators import dedup, profile
 from duka.operators.clean import clean_sales as _clean_sales
 from duka.operators.clean import quarantine
 from duka.plans.jobs import clean_sales_logged as _clean_logged
+from duka.plans.tables_dir import over_landing, over_landing_and_store, over_listing
 from duka.schema import COMPARED_COLUMNS, SALES_KEY
 from duka.sources import landing
-from duka.sources.tables import raw_files, raw_lines, stored_sales
 
 
 def extract_raw_sales(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -208,47 +208,20 @@ def raw_vs_stored_reconciliation(files: DataFrame, lines: DataFrame, stored: Dat
     return reconciliation_of(clean_sales(files, lines), stored)
 
 
-def _landing(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(raw_files(spark, tables_dir), raw_lines(spark, tables_dir))
-
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__name__} over the landing tables in ``tables_dir``."
-    return run
-
-
-def _landing_and_store(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(raw_files(spark, tables_dir), raw_lines(spark, tables_dir), stored_sales(spark, tables_dir))
-
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__name__} over the landing and warehouse tables in ``tables_dir``."
-    return run
-
-
-def _listing(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(raw_files(spark, tables_dir))
-
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__name__} over the object listing in ``tables_dir``."
-    return run
-
-
-extract_raw_sales_from_dir = _landing(extract_raw_sales)
-clean_sales_from_dir = _landing(clean_sales_logged)
-dedup_audit_from_dir = _landing(dedup_audit)
-null_profile_from_dir = _landing(null_profile)
-raw_null_profile_from_dir = _landing(raw_null_profile)
-file_row_counts_from_dir = _landing(file_row_counts)
-validate_raw_rows_from_dir = _landing(validate_raw_rows)
-duplicate_id_conflicts_from_dir = _landing(duplicate_id_conflicts)
-quarantine_summary_from_dir = _landing(quarantine_summary)
-payment_label_variants_from_dir = _landing(payment_label_variants)
-phone_format_issues_from_dir = _landing(phone_format_issues)
-late_arrivals_from_dir = _landing(late_arrivals)
-skipped_objects_from_dir = _listing(skipped_objects)
-header_drift_from_dir = _listing(header_drift)
-load_audit_from_dir = _landing_and_store(load_audit)
-resent_key_conflicts_from_dir = _landing_and_store(resent_key_conflicts)
-raw_vs_stored_reconciliation_from_dir = _landing_and_store(raw_vs_stored_reconciliation)
+extract_raw_sales_from_dir = over_landing(extract_raw_sales)
+clean_sales_from_dir = over_landing(clean_sales_logged)
+dedup_audit_from_dir = over_landing(dedup_audit)
+null_profile_from_dir = over_landing(null_profile)
+raw_null_profile_from_dir = over_landing(raw_null_profile)
+file_row_counts_from_dir = over_landing(file_row_counts)
+validate_raw_rows_from_dir = over_landing(validate_raw_rows)
+duplicate_id_conflicts_from_dir = over_landing(duplicate_id_conflicts)
+quarantine_summary_from_dir = over_landing(quarantine_summary)
+payment_label_variants_from_dir = over_landing(payment_label_variants)
+phone_format_issues_from_dir = over_landing(phone_format_issues)
+late_arrivals_from_dir = over_landing(late_arrivals)
+skipped_objects_from_dir = over_listing(skipped_objects)
+header_drift_from_dir = over_listing(header_drift)
+load_audit_from_dir = over_landing_and_store(load_audit)
+resent_key_conflicts_from_dir = over_landing_and_store(resent_key_conflicts)
+raw_vs_stored_reconciliation_from_dir = over_landing_and_store(raw_vs_stored_reconciliation)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duka.sources.tables import stored_sales
+from duka.plans.tables_dir import over_stored
+
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -68,15 +69,6 @@ def sample_transactions_by_month(sales: DataFrame, fraction: float = 0.01, seed:
     return sales.filter(u < F.lit(fraction))
 
 
-def _stored(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(stored_sales(spark, tables_dir))
-
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__name__} over the stored sales table in ``tables_dir``."
-    return run
-
-
-approx_amount_quantiles_by_category_from_dir = _stored(approx_amount_quantiles_by_category)
-high_amount_outliers_from_dir = _stored(high_amount_outliers)
-sample_transactions_by_month_from_dir = _stored(sample_transactions_by_month)
+approx_amount_quantiles_by_category_from_dir = over_stored(approx_amount_quantiles_by_category)
+high_amount_outliers_from_dir = over_stored(high_amount_outliers)
+sample_transactions_by_month_from_dir = over_stored(sample_transactions_by_month)

@@ -8,13 +8,14 @@ rounded half away from zero to two places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duka.functions.exact import exact_mean, exact_share
 from duka.operators.summarize import count_rows, grand_total, revenue, summarize, top_k
+from duka.plans.tables_dir import over_stored
 from duka.schema import BAND_LABELS
-from duka.sources.tables import stored_sales
+
 
 TOP_K = 5
 
@@ -284,31 +285,22 @@ def mpesa_ref_mismatch_by_shop(sales: DataFrame) -> DataFrame:
     )
 
 
-def _stored(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(stored_sales(spark, tables_dir))
-
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__name__} over the stored sales table in ``tables_dir``."
-    return run
-
-
-monthly_revenue_from_dir = _stored(monthly_revenue)
-monthly_revenue_by_year_from_dir = _stored(monthly_revenue_by_year)
-top_counties_from_dir = _stored(top_counties)
-top_shops_from_dir = _stored(top_shops)
-category_revenue_from_dir = _stored(category_revenue)
-payment_breakdown_from_dir = _stored(payment_breakdown)
-band_distribution_from_dir = _stored(band_distribution)
-report_suite_from_dir = _stored(report_suite)
-county_category_revenue_from_dir = _stored(county_category_revenue)
-weekday_hour_revenue_from_dir = _stored(weekday_hour_revenue)
-daily_revenue_from_dir = _stored(daily_revenue)
-band_by_month_from_dir = _stored(band_by_month)
-county_revenue_share_from_dir = _stored(county_revenue_share)
-mpesa_share_by_county_from_dir = _stored(mpesa_share_by_county)
-weekend_category_revenue_from_dir = _stored(weekend_category_revenue)
-category_share_by_shop_from_dir = _stored(category_share_by_shop)
-basket_stats_by_category_from_dir = _stored(basket_stats_by_category)
-busiest_hour_by_shop_from_dir = _stored(busiest_hour_by_shop)
-mpesa_ref_mismatch_by_shop_from_dir = _stored(mpesa_ref_mismatch_by_shop)
+monthly_revenue_from_dir = over_stored(monthly_revenue)
+monthly_revenue_by_year_from_dir = over_stored(monthly_revenue_by_year)
+top_counties_from_dir = over_stored(top_counties)
+top_shops_from_dir = over_stored(top_shops)
+category_revenue_from_dir = over_stored(category_revenue)
+payment_breakdown_from_dir = over_stored(payment_breakdown)
+band_distribution_from_dir = over_stored(band_distribution)
+report_suite_from_dir = over_stored(report_suite)
+county_category_revenue_from_dir = over_stored(county_category_revenue)
+weekday_hour_revenue_from_dir = over_stored(weekday_hour_revenue)
+daily_revenue_from_dir = over_stored(daily_revenue)
+band_by_month_from_dir = over_stored(band_by_month)
+county_revenue_share_from_dir = over_stored(county_revenue_share)
+mpesa_share_by_county_from_dir = over_stored(mpesa_share_by_county)
+weekend_category_revenue_from_dir = over_stored(weekend_category_revenue)
+category_share_by_shop_from_dir = over_stored(category_share_by_shop)
+basket_stats_by_category_from_dir = over_stored(basket_stats_by_category)
+busiest_hour_by_shop_from_dir = over_stored(busiest_hour_by_shop)
+mpesa_ref_mismatch_by_shop_from_dir = over_stored(mpesa_ref_mismatch_by_shop)

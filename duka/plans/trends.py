@@ -7,12 +7,12 @@ periods rather than its sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duka.functions.exact import exact_share
 from duka.operators.summarize import revenue, summarize
-from duka.sources.tables import stored_sales
+from duka.plans.tables_dir import over_stored
 
 
 def _month_index(year, month):
@@ -115,19 +115,10 @@ def top_shops_per_county(sales: DataFrame, k: int = 3) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("county", "rank", "shop_name", "transactions", "revenue")
 
 
-def _stored(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(stored_sales(spark, tables_dir))
-
-    run.__name__ = f"{fn.__name__}_from_dir"
-    run.__doc__ = f"{fn.__name__} over the stored sales table in ``tables_dir``."
-    return run
-
-
-county_month_growth_from_dir = _stored(county_month_growth)
-category_yoy_growth_from_dir = _stored(category_yoy_growth)
-shop_running_revenue_from_dir = _stored(shop_running_revenue)
-rolling_7day_revenue_from_dir = _stored(rolling_7day_revenue)
-shop_monthly_rank_from_dir = _stored(shop_monthly_rank)
-top_shops_per_county_from_dir = _stored(top_shops_per_county)
+county_month_growth_from_dir = over_stored(county_month_growth)
+category_yoy_growth_from_dir = over_stored(category_yoy_growth)
+shop_running_revenue_from_dir = over_stored(shop_running_revenue)
+rolling_7day_revenue_from_dir = over_stored(rolling_7day_revenue)
+shop_monthly_rank_from_dir = over_stored(shop_monthly_rank)
+top_shops_per_county_from_dir = over_stored(top_shops_per_county)
 
