@@ -51,7 +51,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, table: str, state_dir: str) ->
     null_ids.unionByName(rejected.select(*LINE_KEY, SALES_KEY, "reason")).write.mode("overwrite").parquet(
         f"{quarantine_dir}/batch_id={batch_id}"
     )
-    result = insert_if_absent(to_sales_rows(fresh.filter(F.col("reason").isNull())), table, key_count_bound=bound)
+    # fresh already excludes every stored key (the stream is the table's only writer).
+    result = insert_if_absent(to_sales_rows(fresh.filter(F.col("reason").isNull())), table, keys_checked=True)
     log.info("ingest batch %d: %d rows inserted", batch_id, result.inserted_count)
     return result.inserted_count
 
