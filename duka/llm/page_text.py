@@ -104,7 +104,8 @@ class _Lines(HTMLParser):
 def text_between_surges(lengths: list[int], least: float) -> list[tuple[int, int]]:
     """(surge, dive) of every stretch of lines whose windows hold ``least`` characters or more.
 
-    A window reaches back and forth, so a short line beside long ones stays with them.
+    A window reaches back and forth, so a short line beside long ones stays with them;
+    empty lines at either end are left off.
     """
     sums = [sum(lengths[max(0, i - _WINDOW // 2) : i + _WINDOW // 2 + 1]) for i in range(len(lengths))]
     edges, inside = [], False
@@ -112,7 +113,11 @@ def text_between_surges(lengths: list[int], least: float) -> list[tuple[int, int
         if (total >= least and total > 0) != inside:
             inside = not inside
             edges.append(i)
-    return [*zip(edges[::2], edges[1::2])]
+    found = []
+    for surge, dive in zip(edges[::2], edges[1::2]):
+        full = [i for i in range(surge, dive) if lengths[i]]
+        found.append((full[0], full[-1] + 1))
+    return found
 
 
 def main_text(html: str | None) -> str:
