@@ -20,11 +20,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +46,7 @@ def _byte_characters() -> list[str]:
 class PrefixBpe:
     """Encode words with the vocabulary and merges of a tokenizer file's text."""
 
-    def __init__(self, tokenizer_json: str, most_cached: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_cached: int = 100_000):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         if model["type"] != "BPE" or not model.get("end_of_word_suffix") or spec["decoder"]:
@@ -185,17 +183,16 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: st
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add ``text``: what the ids stand for, special tokens included.  Null ids give an empty text."""
-    with open(tokenizer_path, encoding="utf-8") as f:
-        shared = df.sparkSession.sparkContext.broadcast(f.read())
-
-    @F.pandas_udf("string")
-    def decoded(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        texts = vocabulary_texts(shared.value)
-        for column in columns:
-            yield column.map(lambda x: "" if x is None else " ".join(texts[x]))
+    """Add ``text``: what the ids stand for, special tokens included, joined by one space.
 
-    return df.withColumn(text, decoded(ids))
+    Null ids give an empty text.  The vocabulary is a constant of the plan, so no Python
+    runs for this.
+    """
+    with open(tokenizer_path, encoding="utf-8") as f:
+        texts = vocabulary_texts(f.read())
+    vocabulary = F.split(F.lit("\n".join(texts)), "\n")
+    found = F.transform(ids, lambda i: F.get(vocabulary, i))
+    return df.withColumn(text, F.coalesce(F.array_join(found, " "), F.lit("")))
 
 
 def vocabulary_texts(tokenizer_json: str) -> np.ndarray:

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from duka.llm.word_codes import WordEncoder, slices
 from duka.sources.tables import read_table
 
+_WORDS_AT_ONCE = 2_000  # the library's results take about a kilobyte each until they are read
 PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -35,7 +36,11 @@ def _word_tokenizer(tokenizer_json: str) -> WordEncoder:
     tokenizer.no_padding()
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            found = tokenizer.encode_batch_fast(words[start : start + _WORDS_AT_ONCE], add_special_tokens=False)
+            ids += [np.array(e.ids, "<u4").tobytes() for e in found]
+        return ids
 
     probe = ["Two", "words,", "apart"]
     if b"".join(encode(probe)) != encode([" ".join(probe)])[0]:

@@ -17,12 +17,10 @@ from __future__ import annotations
 import re
 import string
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +57,7 @@ _shape_bucket = lru_cache(10_000)(_bucket)
 class Units:
     """Buckets of the units of texts; the two of a word are remembered in a bounded cache."""
 
-    def __init__(self, most_cached: int = 400_000):
+    def __init__(self, most_cached: int = 100_000):
         self.cache: dict[str, tuple[int, int]] = {}
         self.most_cached = most_cached
 
@@ -238,15 +236,15 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     """Add ``score``, the probability of label 1, from the text alone.  A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    kept = [c for c in docs.columns if c != score]
+
+    def scored(batches):
         split, fitted = Units(), shared.value
-        for texts in columns:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-            parts = [fitted.scores(pool(*split.of(b.column("text")), fitted.vectors)) for b in slices(iter([batch]), "text")]
-            yield pd.Series(np.concatenate(parts) if parts else np.array([], float))
+        for batch in slices(batches, text):
+            found = fitted.scores(pool(*split.of(batch.column(text)), fitted.vectors))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found)], [*kept, score])
 
-    return docs.withColumn(score, scored(text))
+    return docs.select(*kept).mapInArrow(scored, docs.select(*kept, F.lit(0.0).alias(score)).schema)
 
 
 def quality_scores_from_dir(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:

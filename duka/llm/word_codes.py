@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,7 @@ def code_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that never join text across white space."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], most_cached: int = 400_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], most_cached: int = 100_000):
         self.encode_words, self.most_cached = encode_words, most_cached
         self.cache: dict[str, bytes] = {}
 
