@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from duka.schema import BAND_EDGES, BAND_LABELS, MONEY, NA_TOKENS
 
 # A number is an optional sign, digits, then optionally a point and more digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # The one accepted sale-time layout.
-SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Money of this size or more does not fit the warehouse's decimal(12,2).
 MONEY_LIMIT = 10**10
@@ -55,11 +55,6 @@ def to_money(rounded: Column) -> Column:
     return rounded.try_cast(MONEY)
 
 
-def truncate_quantity(c: Column) -> Column:
-    """Whole units, truncated toward zero ('2.9' gives 2, '-1.5' gives -1)."""
-    return c.cast("double").cast("int")
-
-
 def revenue_band(amount: Column, edges: list[float] = BAND_EDGES, labels: list[str] = BAND_LABELS) -> Column:
     """Right-closed bins: (e0, e1] -> labels[0], ..., above the last edge -> labels[-1].
 

@@ -11,14 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_up(c: Column, scale: int = 2) -> Column:
-    """Decimal ROUND, which in Spark rounds half away from zero."""
-    return F.round(c, scale)
-
-
 def exact_mean(total: Column, count: Column, precision: int = 16) -> Column:
     """sum / count rounded to cents; NULL when count is 0 or total is NULL."""
-    q = F.try_divide(total, count.cast("decimal(20,0)"))
+    # A wider total would leave the quotient few decimals, and rounding those again errs.
+    q = F.try_divide(total.cast("decimal(24,2)"), count.cast("decimal(20,0)"))
     return F.round(q, 2).cast(f"decimal({precision},2)")
 
 

@@ -4,7 +4,7 @@ Deduplication runs before any cast, so a bad cell on a discarded duplicate never
 matters.  A survivor is rejected, with the first failing reason, when:
 
     bad_date        transaction_date is not a real 'yyyy-MM-dd HH:mm:ss' time
-    bad_quantity    quantity is NULL or not a number
+    bad_quantity    quantity is NULL, not a number or beyond the column's range
     bad_money       unit_price or total_amount is present but not a number
     money_overflow  a rounded money value reaches 10^10 in size
     too_long        a text cell is longer than its warehouse column allows
@@ -48,7 +48,7 @@ def rejection_reason(df: DataFrame) -> Column:
         too_long = too_long | F.coalesce(F.length(F.col(name)) > F.lit(limit), F.lit(False))
     return (
         F.when(parse_sale_time(F.col("transaction_date")).isNull(), F.lit("bad_date"))
-        .when(q.isNull() | ~is_number(q), F.lit("bad_quantity"))
+        .when(q.isNull() | ~is_number(q) | _number_or_null(q).try_cast("int").isNull(), F.lit("bad_quantity"))
         .when(bad_money, F.lit("bad_money"))
         .when(overflow, F.lit("money_overflow"))
         .when(too_long, F.lit("too_long"))

@@ -250,7 +250,7 @@ def basket_stats_by_category(sales: DataFrame) -> DataFrame:
     )
     return g.select(
         "product_category",
-        exact_mean(F.col("_q").cast("decimal(38,0)"), F.col("_nq")).alias("avg_quantity"),
+        exact_mean(F.col("_q"), F.col("_nq")).alias("avg_quantity"),
         exact_mean(F.col("_p"), F.col("_np")).alias("avg_unit_price"),
         "min_amount",
         "max_amount",

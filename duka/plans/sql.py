@@ -1,9 +1,6 @@
 """SQL text over the stored sales table.
 
 The table is exposed under the view name ``sales`` and any Spark SQL runs against it.
-The six classic reports are kept here as SQL text as well; they give the same rows as
-the DataFrame versions in ``duka.plans.reports`` (shares and means use decimal
-arithmetic: ``100.0`` is a DECIMAL literal in Spark SQL).
 """
 
 from __future__ import annotations
@@ -14,63 +11,7 @@ from duka.sources.tables import stored_sales
 
 VIEW = "sales"
 
-MONTHLY_REVENUE_SQL = """
-SELECT month_name, COUNT(*) AS total_transactions, SUM(amount) AS total_revenue
-FROM sales
-GROUP BY month_name, month
-ORDER BY month ASC NULLS LAST, month_name ASC NULLS LAST
-"""
-
-TOP_COUNTIES_SQL = """
-SELECT county, COUNT(*) AS transactions, SUM(amount) AS total_revenue
-FROM sales
-GROUP BY county
-ORDER BY total_revenue DESC NULLS FIRST, county ASC NULLS LAST
-LIMIT 5
-"""
-
-CATEGORY_REVENUE_SQL = """
-SELECT product_category, COUNT(*) AS transactions, SUM(amount) AS total_revenue,
-       CAST(ROUND(SUM(amount) / COUNT(amount), 2) AS DECIMAL(16,2)) AS avg_transaction
-FROM sales
-GROUP BY product_category
-ORDER BY total_revenue DESC NULLS FIRST, product_category ASC NULLS LAST
-"""
-
-PAYMENT_BREAKDOWN_SQL = """
-SELECT payment_method, COUNT(*) AS transactions, SUM(amount) AS total_revenue,
-       CAST(ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 2) AS DECIMAL(5,2)) AS pct_of_transactions
-FROM sales
-GROUP BY payment_method
-ORDER BY transactions DESC, payment_method ASC NULLS LAST
-"""
-
-TOP_SHOPS_SQL = """
-SELECT shop_name, COUNT(*) AS transactions, SUM(amount) AS total_revenue
-FROM sales
-GROUP BY shop_name
-ORDER BY total_revenue DESC NULLS FIRST, shop_name ASC NULLS LAST
-LIMIT 5
-"""
-
-BAND_DISTRIBUTION_SQL = """
-SELECT revenue_band, COUNT(*) AS transactions, SUM(amount) AS total_revenue,
-       CAST(ROUND(100.0 * COUNT(*) / SUM(COUNT(*)) OVER (), 2) AS DECIMAL(5,2)) AS pct_of_transactions
-FROM sales
-GROUP BY revenue_band
-ORDER BY CASE revenue_band WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 WHEN 'High' THEN 3
-                           WHEN 'Premium' THEN 4 ELSE 5 END,
-         revenue_band ASC NULLS LAST
-"""
-
-REPORT_SQL = {
-    "monthly_revenue": MONTHLY_REVENUE_SQL,
-    "top_counties": TOP_COUNTIES_SQL,
-    "category_revenue": CATEGORY_REVENUE_SQL,
-    "payment_breakdown": PAYMENT_BREAKDOWN_SQL,
-    "top_shops": TOP_SHOPS_SQL,
-    "band_distribution": BAND_DISTRIBUTION_SQL,
-}
+LAST_SALES_SQL = "SELECT shop_name, max(transaction_date) AS last_sale, count(*) AS sales FROM sales GROUP BY ALL ORDER BY shop_name"
 
 
 def query_sales(sales: DataFrame, sql: str, view: str = VIEW) -> DataFrame:
@@ -79,6 +20,6 @@ def query_sales(sales: DataFrame, sql: str, view: str = VIEW) -> DataFrame:
     return sales.sparkSession.sql(sql)
 
 
-def sql_over_stored_table_from_dir(spark: SparkSession, tables_dir: str, sql: str = MONTHLY_REVENUE_SQL) -> DataFrame:
-    """Run ``sql`` (by default the monthly revenue report) against the stored sales table."""
+def sql_over_stored_table_from_dir(spark: SparkSession, tables_dir: str, sql: str = LAST_SALES_SQL) -> DataFrame:
+    """Run ``sql`` (by default each shop's last sale) against the stored sales table."""
     return query_sales(stored_sales(spark, tables_dir), sql)

@@ -11,7 +11,7 @@ missing column is NULL.
 Line numbers are computed without a window over a whole file: rows are counted per
 (file, split), the per-file offsets of the splits come from those small counts, and a
 row's number is its split's offset plus its place in the split.  Parsed rows are
-written once under the checkpoint folder so the data is scanned a single time.
+written once under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 from duka.operators.durable import freeze
 from duka.schema import RAW_SALE_COLUMNS
 
-MAX_CELLS = 64
 
-
-def read_landing_csv(spark: SparkSession, root: str, max_cells: int = MAX_CELLS) -> DataFrame:
+def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every CSV object under ``root``: source_file, line_no and the sale cells.
 
     ``source_file`` is the object key relative to ``root`` (for a root that is the
@@ -35,7 +33,11 @@ def read_landing_csv(spark: SparkSession, root: str, max_cells: int = MAX_CELLS)
     as NULL, as do cells a file lacks.  Files with only a header give no rows.
     """
     root = root.rstrip("/")
-    schema = ", ".join(f"_c{i} string" for i in range(max_cells))
+    found = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    # No line has more cells than commas and one.
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    width = (found.text(root).agg(F.max(commas)).first()[0] or 0) + 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     parsed = (
         spark.read.schema(schema)
         .option("header", "false")
@@ -45,7 +47,7 @@ def read_landing_csv(spark: SparkSession, root: str, max_cells: int = MAX_CELLS)
         .option("pathGlobFilter", "*.csv")
         .csv(root)
         .select(
-            F.array(*[F.col(f"_c{i}") for i in range(max_cells)]).alias("cells"),
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("seq"),

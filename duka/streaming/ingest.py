@@ -39,12 +39,11 @@ def ingest_batch(lines: DataFrame, batch_id: int, table: str, state_dir: str) ->
     if path_exists(spark, rejected_dir):
         earlier = spark.read.parquet(rejected_dir).filter(F.col("batch_id") < batch_id).select(SALES_KEY)
         candidates = candidates.join(earlier, SALES_KEY, "left_anti")
-    # Written once: the dedup shuffle then runs a single time for the key count, the
-    # stored-key filter, the quarantine and the insert.
+    # Written once: the dedup shuffle then runs a single time for the stored-key
+    # filter, the quarantine and the insert.
     candidates = freeze(candidates, "ingest-candidates")
     spark.catalog.refreshTable(table)
-    bound = candidates.count()
-    fresh = freeze(drop_stored(candidates, spark.table(table), SALES_KEY, key_count_bound=bound), "ingest-fresh")
+    fresh = freeze(drop_stored(candidates, spark.table(table), SALES_KEY), "ingest-fresh")
     rejected = fresh.filter(F.col("reason").isNotNull())
     rejected.select(SALES_KEY).write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
     null_ids = listed.filter(F.col(SALES_KEY).isNull()).select(*LINE_KEY, SALES_KEY, F.lit("null_id").alias("reason"))

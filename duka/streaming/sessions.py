@@ -85,8 +85,9 @@ def sessions_batch(batch: DataFrame, batch_id: int, state_dir: str, gap: dt.time
     spark = batch.sparkSession
     root = state_dir.rstrip("/")
     own = f"{root}/events/batch_id={batch_id}"
-    _events(batch).withColumn("month", _month("transaction_date")).write.mode("overwrite").partitionBy("month").parquet(own)
-    new = spark.read.parquet(own)
+    events = _events(batch).withColumn("month", _month("transaction_date"))
+    events.write.mode("overwrite").partitionBy("month").parquet(own)
+    new = spark.read.schema(events.schema).parquet(own)  # a batch without customers leaves no file to infer it from
     touched = new.groupBy("customer").agg(F.min("transaction_date").alias("_lo"), F.max("transaction_date").alias("_hi"))
     span = touched.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
     session_schema = "customer string, session_start timestamp_ntz, session_end timestamp_ntz, purchases bigint, revenue decimal(22,2), end_month date"
