@@ -47,6 +47,6 @@ def test_report_suite_scans_once(spark, sf01):
 def test_load_reads_only_the_key_of_the_table(spark, sf01):
     stored = stored_sales(spark, sf01)
     batch = stored.limit(10)
-    plan = plan_of(drop_stored(batch, stored, "transaction_id", key_count_bound=10), "formatted")
+    plan = plan_of(drop_stored(batch, stored, "transaction_id"), "formatted")
     assert "ReadSchema: struct<transaction_id:string>" in plan
     assert "BroadcastExchange" in plan
