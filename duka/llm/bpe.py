@@ -18,11 +18,14 @@ that drops white space and a word-end suffix.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -160,39 +163,51 @@ class PrefixBpe:
         return [*map(self.encode_chunk, chunks)]
 
 
+def _shared_file(df: DataFrame, path: str):
+    """The tokenizer file's text, read once by the driver and sent to the tasks."""
+    with open(path, encoding="utf-8") as f:
+        return df.sparkSession.sparkContext.broadcast(f.read())
+
+
+def _encoded(tokenizer_json: str, batches: Iterator[pa.RecordBatch], text: str):
+    """(rows, ids, offsets) of small batches; row i has ``ids[offsets[i]:offsets[i + 1]]``."""
+    encoder = WordEncoder(PrefixBpe(tokenizer_json).encode_chunks)
+    for batch in slices(batches, text):
+        yield batch, *encoder.encode(batch.column(text))
+
+
 def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace the ``text`` column by ``ids``, an array of token ids.
 
-    ``tokenizer_path`` is read once by the driver and sent to the tasks.  A null or empty
-    text has no ids; rows are never dropped, and all other columns stay as they are.
+    A null or empty text has no ids; rows are never dropped, and all other columns stay
+    as they are, but for one already named like ``ids``, which is replaced.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        shared = df.sparkSession.sparkContext.broadcast(f.read())
-    kept = [c for c in df.columns if c != text]
+    shared = _shared_file(df, tokenizer_path)
+    kept = [c for c in df.columns if c not in (text, ids)]
 
     def run(batches):
-        bpe = PrefixBpe(shared.value)
-        encoder = WordEncoder(bpe.encode_chunks)
-        for batch in slices(batches, text):
-            found, offsets = encoder.encode(batch.column(text))
+        for batch, found, offsets in _encoded(shared.value, batches, text):
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int32)))
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), lists], [*kept, ids])
 
     schema = df.select(*kept).withColumn(ids, F.array().cast("array<int>")).schema
-    return df.mapInArrow(run, schema)
+    return df.select(*kept, text).mapInArrow(run, schema)
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add ``text``: what the ids stand for, special tokens included, joined by one space.
 
-    Null ids give an empty text.  The vocabulary is a constant of the plan, so no Python
-    runs for this.
+    Null ids give an empty text.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        texts = vocabulary_texts(f.read())
-    vocabulary = F.split(F.lit("\n".join(texts)), "\n")
-    found = F.transform(ids, lambda i: F.get(vocabulary, i))
-    return df.withColumn(text, F.coalesce(F.array_join(found, " "), F.lit("")))
+    shared = _shared_file(df, tokenizer_path)
+
+    @F.pandas_udf("string")
+    def decoded(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        texts = vocabulary_texts(shared.value)
+        for column in columns:
+            yield column.map(lambda x: "" if x is None else " ".join(texts[x]))
+
+    return df.withColumn(text, decoded(ids))
 
 
 def vocabulary_texts(tokenizer_json: str) -> np.ndarray:
@@ -204,18 +219,29 @@ def vocabulary_texts(tokenizer_json: str) -> np.ndarray:
     return texts
 
 
-def encoding_digests_from_dir(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Encode and decode every document; digests of both show that two runs agree.
+def encoding_digests(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode and decode every text in one pass: key, n_tokens, ids_sha256, decoded_sha256.
 
-    ids_sha256 is over the decimal ids joined by one space, decoded_sha256 over the
-    decoded text.  The tokenizer is ``$TOKENIZER_DIR/word_bpe_49k.json`` unless named.
+    The digests show whether two runs agree.  ids_sha256 is over the decimal ids joined by
+    one space, decoded_sha256 over the decoded text.
     """
+    shared = _shared_file(docs, tokenizer_path)
+
+    def run(batches):
+        texts = vocabulary_texts(shared.value)
+        decimals = np.array([*map(str, range(len(texts)))], object)
+        digest = lambda words: hashlib.sha256(" ".join(words).encode("utf-8")).hexdigest()
+        for batch, found, offsets in _encoded(shared.value, batches, text):
+            own = [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+            digests = [pa.array([digest(table[ids]) for ids in own], pa.string()) for table in (decimals, texts)]
+            columns = [batch.column(key), pa.array(np.diff(offsets)), *digests]
+            yield pa.RecordBatch.from_arrays(columns, [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = docs.select(key).schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return docs.select(key, text).mapInArrow(run, schema)
+
+
+def encoding_digests_from_dir(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """encoding_digests of all documents, by ``$TOKENIZER_DIR/word_bpe_49k.json`` unless a file is named."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = decode_ids(encode_texts(docs, path), path)
-    return both.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return encoding_digests(read_table(spark, tables_dir, "documents"), path)

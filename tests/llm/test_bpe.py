@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from duka.llm.bpe import PrefixBpe, decode_ids, encode_texts
+from duka.llm.bpe import PrefixBpe, decode_ids, encode_texts, encoding_digests
 from duka.llm.word_codes import WordEncoder, code_words
 
 
 def test_encodes_and_decodes_as_the_library_does(spark, texts, word_tokenizer):
     df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumnRenamed("doc_id", "ids_of")
     got = {r.ids_of: r for r in decode_ids(encode_texts(df, word_tokenizer), word_tokenizer).collect()}
+    digests = {r.ids_of: r for r in encoding_digests(df, word_tokenizer, key="ids_of").collect()}
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     library = Tokenizer.from_file(word_tokenizer)
-    assert len(got) == len(texts)
+    assert len(got) == len(digests) == len(texts)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i].ids == ids, text
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False), text
+        assert tuple(digests[i]) == (i, len(ids), sha(" ".join(map(str, ids))), sha(got[i].decoded)), text
 
 
 def test_random_strings_encode_as_the_library_does(word_tokenizer):
