@@ -1,8 +1,9 @@
 """Command line: run the batch ETL or print a report.
 
-    python -m duka etl --tables DIR --table sales [--location PATH] [--buckets N] [--quarantine PATH] [--reports PATH]
+    python -m duka etl (--landing DIR | --tables DIR) --table sales [--location PATH] [--buckets N] [--quarantine PATH] [--reports PATH] [--counts PATH]
     python -m duka report NAME --tables DIR [--rows N]
 
+``--landing`` is the folder or bucket that holds the landed CSV files under raw/.
 ``--tables`` is a folder with raw_files.parquet and raw_transactions.parquet (and
 loaded_transactions.parquet for reports over the stored table).
 """
@@ -35,12 +36,15 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="duka", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     etl = sub.add_parser("etl", help="list, clean and load the landed sales, then report")
-    etl.add_argument("--tables", required=True)
+    source = etl.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing")
+    source.add_argument("--tables")
     etl.add_argument("--table", default="sales")
     etl.add_argument("--location")
     etl.add_argument("--buckets", type=int, help="hash the table into this many buckets by transaction_id")
     etl.add_argument("--quarantine")
     etl.add_argument("--reports")
+    etl.add_argument("--counts", help="write the number of lines per file here")
     rep = sub.add_parser("report", help="print one report")
     rep.add_argument("name", choices=sorted(_reports()))
     rep.add_argument("--tables", required=True)
@@ -52,9 +56,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "etl":
         if args.location or args.buckets:
             create_sales_table(spark, args.table, args.location, args.buckets)
-        run = jobs.run_sales_etl(
-            raw_files(spark, args.tables), raw_lines(spark, args.tables), args.table, args.quarantine, args.reports
-        )
+        paths = {"quarantine_path": args.quarantine, "reports_path": args.reports, "counts_path": args.counts}
+        if args.landing:
+            run = jobs.run_sales_etl_from_csv(spark, args.landing, args.table, **paths)
+        else:
+            run = jobs.run_sales_etl(raw_files(spark, args.tables), raw_lines(spark, args.tables), args.table, **paths)
         run.reports.show(100, truncate=False)
     else:
         _reports()[args.name](spark, args.tables).show(args.rows, truncate=False)

@@ -16,18 +16,20 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def month_name(ts: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(ts))
+    return F.get(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(ts) - 1)
 
 
 def day_name(ts: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.weekday(ts) + 1)
+    return F.get(F.array(*[F.lit(d) for d in DAY_NAMES]), F.weekday(ts))
 
 
 def calendar_parts(ts: Column) -> dict[str, Column]:
     """year, month, month_name, hour_of_day, day_of_week and is_weekend of a sale time.
 
     Names come from lookup lists rather than date_format, which would shift a wall-clock
-    time that falls in a daylight-saving gap of the session zone.
+    time that falls in a daylight-saving gap of the session zone.  A NULL time has NULL
+    parts and is no weekend; ``get`` is used because ``element_at`` in ANSI mode takes a
+    NULL position for the last one.
     """
     return {
         "year": F.year(ts).cast("int"),

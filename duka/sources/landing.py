@@ -81,9 +81,15 @@ def file_line_counts(raw_files: DataFrame, raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def log_extract_summary(raw_files: DataFrame, raw_lines: DataFrame) -> dict:
-    """Log the number of listed files and lines; returns the figures.  Runs one small job."""
+def log_extract_summary(raw_files: DataFrame, raw_lines: DataFrame, counts_path: str | None = None) -> dict:
+    """Log the number of listed files and lines; returns the figures.
+
+    With ``counts_path`` the lines of every file are written there, as the run's own record.
+    """
     counts = file_line_counts(raw_files, raw_lines)
+    if counts_path:
+        counts.write.mode("overwrite").parquet(counts_path)
+        counts = counts.sparkSession.read.parquet(counts_path)
     row = counts.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("line_count").alias("lines"),

@@ -3,28 +3,36 @@
 Files under one prefix may carry different headers (columns swapped, one missing, one
 extra), and a plain multi-file CSV scan maps cells by position.  Here every ``*.csv``
 under the root (case-sensitive, any depth) is parsed once without a header into a wide
-row of text cells, together with its file path, split start and a per-task sequence
-number.  A file's header is the first row of its first split; cells are then picked by
-the position of each expected name in that header, so columns align by name and a
-missing column is NULL.
+row of text cells, together with its file path and a sequence number.  A file's header
+is its first row; cells are then picked by the position of each expected name in that
+header, so columns align by name and a missing column is NULL.
 
-Line numbers are computed without a window over a whole file: rows are counted per
-(file, split), the per-file offsets of the splits come from those small counts, and a
-row's number is its split's offset plus its place in the split.  Parsed rows are
-written once under the checkpoint folder.
+A quoted cell may hold line breaks, so one task reads a file from its start to its end;
+many files are read in parallel.  Parsed rows are written once under the checkpoint
+folder.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duka.operators.durable import freeze
 from duka.schema import RAW_SALE_COLUMNS
 
 
+def list_landed_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under ``root``: object_key relative to it, size_bytes and landed_at.  Contents are not read."""
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.rstrip("/"))
+    return stored.select(
+        _object_key(F.col("path"), root).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
 def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every CSV object under ``root``: source_file, line_no and the sale cells.
 
@@ -42,6 +50,7 @@ def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "false")
         .option("escape", '"')
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
@@ -49,26 +58,14 @@ def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
         .select(
             F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells"),
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("seq"),
         )
     )
     rows = freeze(parsed, "landing-parse")
-    splits = rows.groupBy("path", "split").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
-    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    headers = (
-        rows.filter(F.col("split") == 0)
-        .groupBy("path")
-        .agg(F.min_by("cells", "seq").alias("header"))
-    )
-    numbered = (
-        rows.join(splits.select("path", "split", "offset", "first_seq"), ["path", "split"])
-        .withColumn("position", F.col("offset") + F.col("seq") - F.col("first_seq"))
-        .filter(F.col("position") > 0)
-        .join(headers, "path")
-    )
-    key = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(_path_tail(root)) + "/", "")
+    headers = rows.groupBy("path").agg(F.min_by("cells", "seq").alias("header"), F.min("seq").alias("first_seq"))
+    numbered = rows.join(headers, "path").withColumn("position", F.col("seq") - F.col("first_seq")).filter("position > 0")
+    # Paths in file metadata are URL-encoded, but for the plus sign.
+    key = _object_key(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), root)
     cells = [
         F.when(F.array_position("header", c) > 0, F.element_at("cells", F.array_position("header", c).cast("int"))).alias(c)
         for c in RAW_SALE_COLUMNS
@@ -76,7 +73,10 @@ def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select(key.alias("source_file"), F.col("position").cast("bigint").alias("line_no"), *cells)
 
 
+def _object_key(path: Column, root: str) -> Column:
+    return F.regexp_replace(path, r"^.*?" + re.escape(_path_tail(root.rstrip("/"))) + "/", "")
+
+
 def _path_tail(root: str) -> str:
     """The root without its scheme, so it matches both file:/x and file:///x forms."""
     return root.split(":", 1)[1].lstrip("/") if ":" in root.split("/", 1)[0] else root.lstrip("/")
-
