@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,14 @@ def grand_total(df: DataFrame, col: str) -> Column:
     return df.select(F.sum(col)).scalar()
 
 
+def over_groups(col: str) -> Column:
+    """The sum of ``col`` over all rows of a small grouped result, without reading its input again.
+
+    All groups meet in one task: for groups such as counties, not for customers.
+    """
+    return F.sum(col).over(Window.partitionBy())
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a per-partition top-k and a merge."""
     return df.orderBy(*order).limit(k)

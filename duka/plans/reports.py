@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duka.functions.exact import exact_mean, exact_share
-from duka.operators.summarize import count_rows, grand_total, revenue, summarize, top_k
+from duka.operators.summarize import count_rows, over_groups, revenue, summarize, top_k
 from duka.plans.tables_dir import over_stored
 from duka.schema import BAND_LABELS
 
@@ -72,7 +72,7 @@ def category_revenue(sales: DataFrame) -> DataFrame:
 def payment_breakdown(sales: DataFrame) -> DataFrame:
     """Count, revenue and share of all sales per payment label, most sales first."""
     g = summarize(sales, ["payment_method"])
-    total = grand_total(g, "transactions")
+    total = over_groups("transactions")
     return g.select(
         "payment_method",
         "transactions",
@@ -84,7 +84,7 @@ def payment_breakdown(sales: DataFrame) -> DataFrame:
 def band_distribution(sales: DataFrame) -> DataFrame:
     """Count, revenue and share of all sales per revenue band, Low to Premium."""
     g = summarize(sales, ["revenue_band"])
-    total = grand_total(g, "transactions")
+    total = over_groups("transactions")
     return g.select(
         "revenue_band",
         "transactions",
@@ -182,8 +182,8 @@ def band_by_month(sales: DataFrame) -> DataFrame:
 def county_revenue_share(sales: DataFrame) -> DataFrame:
     """Each county's share of all sales and of all revenue."""
     g = summarize(sales, ["county"], revenue_alias="revenue")
-    all_rows = grand_total(g, "transactions")
-    all_revenue = grand_total(g, "revenue")
+    all_rows = over_groups("transactions")
+    all_revenue = over_groups("revenue")
     return g.select(
         "county",
         "transactions",

@@ -44,6 +44,11 @@ def test_report_suite_scans_once(spark, sf01):
     assert "Expand" in plan
 
 
+def test_share_reports_scan_once(spark, sf01):
+    for fn in (reports.payment_breakdown, reports.band_distribution, reports.county_revenue_share):
+        assert plan_of(fn(stored_sales(spark, sf01))).count("FileScan parquet") == 1
+
+
 def test_load_reads_only_the_key_of_the_table(spark, sf01):
     stored = stored_sales(spark, sf01)
     batch = stored.limit(10)
