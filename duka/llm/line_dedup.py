@@ -27,13 +27,17 @@ _LINES = 1 << 31  # positions in one document
 _LAST_KEY = (1 << 63) - 1
 
 
-def _lines(docs: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """(key, line_no, line, words, h, g, at): h and g identify the line's text, at orders lines over all documents."""
+def _has_text(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, line_no, line, words, h, g, at) of lines that aren't blank: h and g identify the text, at orders lines over all documents."""
     lines = docs.select(F.col(key).cast("bigint").alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     lines = lines.withColumn("words", F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     document = F.coalesce("key", F.lit(_LAST_KEY)).cast("decimal(19,0)")
     at = (document * F.lit(_LINES).cast("decimal(11,0)") + F.col("line_no")).cast("decimal(32,0)")
-    return lines.filter(F.col("words") >= min_words).withColumns({"h": F.xxhash64("line"), "g": F.hash("line"), "at": at})
+    return lines.filter(_has_text(F.col("line"))).withColumns({"h": F.xxhash64("line"), "g": F.hash("line"), "at": at})
 
 
 def _shared_words(words: Column) -> Column:
@@ -126,14 +130,16 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Earlier means in a document with a smaller key, or further up in the same one; lines
     count from 0.  first_key and first_line_no name the earliest line that is equal or one
     word apart, whether or not that line repeats yet another.  Lines of fewer than
-    ``min_words`` words never count as repeated.  Words are what single spaces separate.
+    ``min_words`` words say too little to be compared but for one word, so they repeat only
+    equal lines.  Blank lines never count as repeated.  Words are what single spaces separate.
 
     Null texts have no lines.  Documents with a null key come last, in no order among
     themselves.  Rows that repeat a key are taken for one document.
     """
-    lines = _lines(docs, key, text, max(3, min_words))
+    lines = _lines(docs, key, text)
     firsts = freeze(lines.groupBy("h", "g").agg(F.min("at").alias("first"), F.count("*").alias("copies")), "first-lines")
-    origins = firsts.join(_near_lines(lines, firsts), "first", "left").filter("copies > 1 OR partner IS NOT NULL")
+    near = _near_lines(lines.filter(F.col("words") >= max(3, min_words)), firsts)
+    origins = firsts.join(near, "first", "left").filter("copies > 1 OR partner IS NOT NULL")
     origins = freeze(origins.select("h", "g", F.coalesce("partner", "first").alias("origin"), F.col("partner").isNull().alias("exact")), "origins")
     found = lines.select("key", "line_no", "h", "g", "at").join(origins, ["h", "g"]).filter("at > origin")
     line_no = F.pmod("origin", F.lit(_LINES).cast("decimal(11,0)"))
@@ -146,15 +152,15 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 8) -> DataFrame:
     """The documents without lines that repeat an earlier one (see ``find_repeated_lines``).
 
-    Columns stay as they are.  A document whose lines all go is dropped; one that had no
-    text before stays.
+    Columns stay as they are.  A document that loses lines and has only blank ones left is
+    dropped, so a copy disappears whole; one that had no text before stays.
     """
     gone = find_repeated_lines(docs, key, text, min_words).groupBy(F.col(key).alias("_key")).agg(F.collect_set("line_no").alias("_gone"))
     joined = docs.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left")
     lines = F.split(F.col(text), "\n")
     left = F.filter(lines, lambda line, i: ~F.array_contains("_gone", i))
     kept = joined.withColumn("_left", F.when(F.col("_gone").isNotNull(), left))
-    kept = kept.filter(F.col("_left").isNull() | (F.size("_left") > 0))
+    kept = kept.filter(F.col("_left").isNull() | F.exists("_left", _has_text))
     return kept.withColumn(text, F.coalesce(F.array_join("_left", "\n"), F.col(text))).select(*docs.columns)
 
 

@@ -19,8 +19,9 @@ def _repeated(docs: list[tuple], min_words: int) -> set[tuple]:
     lines = [(k, i, line.split(" ")) for k, text in sorted((d for d in docs if d[1] is not None), key=lambda d: d[0]) for i, line in enumerate(text.split("\n"))]
     found = set()
     for at, (k, i, words) in enumerate(lines):
-        if len(words) >= min_words:
-            first = next((x for x in lines[:at] if len(x[2]) >= min_words and _close(x[2], words)), None)
+        if "".join(words).strip():
+            long = len(words) >= min_words
+            first = next((x for x in lines[:at] if x[2] == words or long and len(x[2]) >= min_words and _close(x[2], words)), None)
             if first:
                 found.add((k, i, *first[:2]))
     return found
@@ -60,10 +61,17 @@ def test_documents_lose_repeated_lines_only(spark):
     got = drop_repeated_lines(df)
     assert got.columns == df.columns
     assert sorted(((r.doc_id, r.text) for r in got.collect()), key=repr) == sorted(
-        [(1, f"{same}\nshort"), (2, "kept\nshort\n\nend"), (4, None), (5, ""), (None, "last"), (None, None)], key=repr
+        [(1, f"{same}\nshort"), (2, "kept\n\nend"), (4, None), (5, ""), (None, "last"), (None, None)], key=repr
     )
 
 
+def test_copies_with_short_lines_leave_nothing_behind(spark):
+    long = "one two three four five six seven eight nine"
+    text = f"Title\n\n{long}\nBy someone.\n \nAll rights reserved.\r\n\r\n"
+    df = spark.createDataFrame([(1, text), (2, text), (3, f"Title\n{text}"), (4, "Title\nanother text")], "doc_id long, text string")
+    assert sorted(map(tuple, drop_repeated_lines(df).collect())) == [(1, text), (4, "another text")]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_repeated_lines(none).count() == 0
