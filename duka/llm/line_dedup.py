@@ -164,6 +164,6 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     return kept.withColumn(text, F.coalesce(F.array_join("_left", "\n"), F.col(text))).select(*docs.columns)
 
 
-def repeated_lines_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of the documents that repeats an earlier one, and where that stands."""
-    return find_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+def documents_without_repeats_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without lines that repeat an earlier one."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
