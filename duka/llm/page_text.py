@@ -38,6 +38,7 @@ _ASIDE_WORDS = {
 }
 _WINDOW = 3
 _LEAST_SHARE = 0.1  # of the densest window, on pages that mark no article
+_PARAGRAPH = 300  # characters; longer lines count as this many there, so that a huge one doesn't outweigh ordinary paragraphs
 
 
 class _Lines(HTMLParser):
@@ -133,7 +134,8 @@ def main_text(html: str | None) -> str:
         lengths, least = [len(text) if main else 0 for text, main, _ in page.lines], 1.0
     else:
         lengths = [plain for _, _, plain in page.lines]
-        least = _LEAST_SHARE * max((sum(lengths[i : i + _WINDOW]) for i in range(len(lengths))), default=0)
+        capped = [min(n, _PARAGRAPH) for n in lengths]
+        least = _LEAST_SHARE * max((sum(capped[i : i + _WINDOW]) for i in range(len(capped))), default=0)
     kept = [line for surge, dive in text_between_surges(lengths, least) for line in page.lines[surge:dive]]
     return "\n".join(text for text, main, _ in kept if main or not page.marked)
 

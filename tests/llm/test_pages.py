@@ -27,6 +27,13 @@ def test_pages_that_mark_no_article_keep_the_dense_lines():
     assert text_between_surges([], 0) == []
 
 
+def test_one_huge_block_keeps_ordinary_paragraphs():
+    paragraphs = [f"{i} {LONG * 4}".strip() for i in range(12)]
+    blocks = [*paragraphs[:6], (LONG * 250).strip(), *paragraphs[6:]]
+    menu = "".join(f"<div><a href=/{i}>Link {i}</a></div>" for i in range(8))
+    assert main_text(f"<body>{menu}{''.join(f'<p>{b}</p>' for b in blocks)}{menu}</body>").split("\n") == blocks
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<p"), (4, "plain text"), (5, "<article>cut off <b>he"), (6, "<article></article>"), (7, "<p>" + "x " * 100_000)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "1 as text")).collect()}
