@@ -73,8 +73,9 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, most_labelled: i
     """The pages with host, path, rule, verdict and blocked_probability, which replace columns so named.
 
     The verdict is that of the longest rule that covers the URL.  Where none does, rule is
-    null and the verdict is the model's.  The model is fitted on at most ``most_labelled``
-    URLs that rules decide, chosen by their hash.  If those are all allowed, or all
+    null and the verdict is the model's.  How often a suffix is blocked is counted on all URLs
+    that rules decide; the model is fitted on at most ``most_labelled`` of them, chosen by
+    their hash.  If those are all allowed, or all
     blocked, so are the others; if there are none, everything is allowed.
     """
     own = ("host", "path", "rule", "verdict", "blocked_probability")
@@ -86,17 +87,18 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, most_labelled: i
     rows = rows.withColumn("_suffix", F.substring_index("host", ".", -1))
 
     looks = [f"_{name}" for name in _FEATURES[:-1]]
-    labelled = (
-        rows.filter("_rule is not null")
-        .select(F.col(url).alias("_url"), "_suffix", *looks, (F.col("_rule.verdict") == "block").cast("double").alias("_blocked"))
-        .orderBy(F.xxhash64("_url"), "_url")
-        .limit(most_labelled)
+    decided = rows.filter("_rule is not null").select(
+        F.col(url).alias("_url"), "_suffix", *looks, (F.col("_rule.verdict") == "block").cast("double").alias("_blocked")
     )
-    labelled = freeze(labelled, "labelled-urls")
-    total, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("_blocked"), F.lit(0.0))).first()
-    overall = blocked / total if total else 0.0
-    # At most one row per labelled URL, and those are bounded.
-    suffixes = labelled.groupBy("_suffix").agg(((F.sum("_blocked") + 10 * overall) / (F.count("*") + 10)).alias("_blocked_share"))
+    counts = lambda df: df.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum("_blocked"), F.lit(0.0))).first()
+    # A covered host ends like its rule, so there are no more suffixes than rules.
+    by_suffix = freeze(decided.groupBy("_suffix").agg(F.count("*").alias("_n"), F.sum("_blocked").alias("_blocked")), "url-suffixes")
+    all_decided, all_blocked = counts(by_suffix)
+    overall = all_blocked / all_decided if all_decided else 0.0
+    suffixes = by_suffix.select("_suffix", ((F.col("_blocked") + 10 * overall) / (F.col("_n") + 10)).alias("_blocked_share"))
+
+    labelled = freeze(decided.orderBy(F.xxhash64("_url"), "_url").limit(most_labelled), "labelled-urls")
+    total, blocked = counts(labelled.withColumn("_n", F.lit(1)))
     with_share = lambda df: df.join(F.broadcast(suffixes), "_suffix", "left").fillna({"_blocked_share": overall})
 
     if 0 < blocked < total:
@@ -107,7 +109,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, most_labelled: i
         scored = model.transform(assembler.transform(with_share(rows)))
         scored = scored.withColumn("blocked_probability", vector_to_array("_probability")[1])
     else:
-        scored = rows.withColumn("blocked_probability", F.lit(overall))
+        scored = rows.withColumn("blocked_probability", F.lit(blocked / total if total else 0.0))
     learned = F.when(F.col("blocked_probability") > 0.5, "block").otherwise("allow")
     return scored.select(
         *kept, "host", "path", F.col("_rule.rule").alias("rule"),

@@ -61,6 +61,15 @@ def test_model_learns_how_blocked_urls_look(spark):
     assert got == {1000: "allow", 1001: "block"}
 
 
+def test_suffixes_outside_the_sample_keep_their_own_share(spark):
+    suffixes = [a + b for a in "bcdfghj" for b in "klmnpqr"]
+    rules = [(f"{s}/x/", ("allow", "block")[i % 2]) for i, s in enumerate(suffixes)]
+    rows = [(-1, f"http://a.{s}/x/{n}") for s in suffixes for n in range(100, 150)] + [(i, f"http://a.{s}/y/100") for i, s in enumerate(suffixes)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=rules, most_labelled=20)
+    got = {r.page_id: r.verdict for r in judged.filter("rule is null").collect()}
+    assert got == {i: ("allow", "block")[i % 2] for i in range(len(suffixes))}
+
+
 def test_no_pages_and_no_labels(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert judge_urls(none).count() == 0 and extract_main_text(none).count() == 0
