@@ -20,26 +20,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duka.llm.bitmaps import bitmap_of, has, spread
 from duka.llm.word_codes import SLICE_BYTES, slices
 from duka.operators.durable import freeze
 from duka.sources.tables import read_table
 
 SHARD_BYTES = 16_000_000  # of text, about 2.5 million words
-_FILTER_BITS = 26  # bitmaps take 8 MB
+_BUCKET_WORDS = 1_000_000  # of the corpus, for each task that adds up what shards found
 _BREAK = "."  # never a word, because texts are split at full stops
-_ODD = np.uint64(0x9E3779B97F4A7C15)  # multiplier that spreads consecutive numbers over 64 bits
-
-
-def _spread(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _ODD
-    x = (x ^ (x >> np.uint64(29))) * _ODD
-    return x ^ (x >> np.uint64(32))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Shard:
@@ -66,23 +62,8 @@ class _Shard:
         """Hashes of the runs of ``length`` words that start at each place, from those one word shorter."""
         words = self.hashes[self.codes]
         if shorter is None:
-            return _spread(words + self.seeds[self.lang])
-        return _spread(shorter[: len(words) - length + 1] * _ODD + words[length - 1 :])
-
-
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - _FILTER_BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """The column ``hash`` as a bitmap; at most 2^(_FILTER_BITS - 6) numbers reach the driver, whatever the corpus."""
-    place = F.shiftrightunsigned("hash", 64 - _FILTER_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
-    found = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
+            return spread(words + self.seeds[self.lang])
+        return spread(shorter[: len(words) - length + 1] * _STEP + words[length - 1 :])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[_Shard]:
@@ -99,19 +80,81 @@ def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[_Shard]:
 
 
 def _count_words(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """(lang, phrase, f, hash) of every word."""
+    """(lang, phrase, f) of every word."""
 
     def run(batches):
         for shard in _shards(batches, shard_bytes):
             width = max(1, len(shard.words))
             keys, counts = np.unique(shard.lang[shard.real] * np.int64(width) + shard.codes[shard.real], return_counts=True)
             lang, word = keys // width, keys % width
-            hashes = _spread(shard.hashes[word] + shard.seeds[lang]).view(np.int64)
-            columns = [shard.langs.take(pa.array(lang)), shard.words.take(pa.array(word)), pa.array(counts), pa.array(hashes)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f", "hash"])
+            columns = [shard.langs.take(pa.array(lang)), shard.words.take(pa.array(word)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
+
+    counted = docs.mapInArrow(run, "lang string, phrase string, f long")
+    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def _hash_words(words: DataFrame) -> DataFrame:
+    """The hashes that ``_Shard.hash_runs`` gives to single words."""
+
+    def run(batches):
+        for batch in batches:
+            seeds, own = (np.fromiter(map(xxhash.xxh3_64_intdigest, batch.column(c).to_pylist()), np.uint64, batch.num_rows) for c in ("lang", "phrase"))
+            yield pa.RecordBatch.from_arrays([pa.array(spread(own + seeds).view(np.int64))], ["hash"])
+
+    return words.select("lang", "phrase").mapInArrow(run, "hash long")
+
+
+def _runs(shard: _Shard, filters: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, places, hashes) of runs whose shorter runs all pass the filters of their lengths; ``filters[0]`` is for words."""
+    hashes, fits = shard.hash_runs(None, 1), shard.real
+    for length in range(2, longest + 1):
+        if len(fits) < 2:
+            return
+        fits = fits & has(filters[length - 2], hashes)
+        fits = fits[:-1] & fits[1:]
+        hashes = shard.hash_runs(hashes, length)
+        places = np.flatnonzero(fits)
+        yield length, places, hashes[places]
+
+
+def _mine(docs: DataFrame, filters: list, total: int, support: int, shard_bytes: int) -> DataFrame:
+    """Hashes of the runs, one word longer than the last filter's, that may occur ``support`` times.
 
-    counted = docs.mapInArrow(run, "lang string, phrase string, f long, hash long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f"), F.min("hash").alias("hash"))
+    A shard with a tenth of the corpus's ``total`` words reports the runs that it holds a
+    tenth of ``support`` times.  What it leaves out counts as ``spare``: one less than that.
+    A run stays if what was reported and the spare counts of the other shards suffice.
+
+    Filters look at the first bits of a hash only, so 32 of them are enough to add up by.
+    They travel as arrays, one for each range of hashes.
+    """
+    length = len(filters) + 1
+    ranges = total // _BUCKET_WORDS + 1
+    edges = np.array([(i << 32) // ranges for i in range(ranges + 1)], np.uint64)
+
+    def run(batches):
+        maps = [f.value for f in filters]
+        for shard in _shards(batches, shard_bytes):
+            share = max(1, -(-support * int(shard.real.sum()) // total))
+            hashes = np.zeros(0, np.uint64)
+            for n, _, found in _runs(shard, maps, length):
+                hashes = found if n == length else hashes
+            found, counts = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            found, counts = found[counts >= share], np.minimum(counts[counts >= share], support) - (share - 1)
+            cuts = np.searchsorted(found, edges)
+            used = np.flatnonzero((np.diff(cuts) > 0) | (share > 1))
+            pieces = lambda values: pa.array([values[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary())
+            columns = [pa.array(used), pieces(found), pieces(counts.astype(np.int32)), pa.array(np.full(len(used), share - 1))]
+            yield pa.RecordBatch.from_arrays(columns, ["range", "hashes", "counts", "spare"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes, own = np.unique(np.frombuffer(b"".join(rows["hashes"]), np.uint32), return_inverse=True)
+        sums = np.bincount(own, np.frombuffer(b"".join(rows["counts"]), np.int32), len(hashes))
+        frequent = hashes[sums + rows["spare"].sum() >= support].astype(np.uint64) << np.uint64(32)
+        return pd.DataFrame({"hash": frequent.view(np.int64)})
+
+    found = docs.mapInArrow(run, "range long, hashes binary, counts binary, spare long")
+    return found.groupBy("range").applyInPandas(add_up, "hash long")
 
 
 def _runs(shard: _Shard, filters: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -120,7 +163,7 @@ def _runs(shard: _Shard, filters: list[np.ndarray], longest: int) -> Iterator[tu
     for length in range(2, longest + 1):
         if len(fits) < 2:
             return
-        fits = fits & _has(filters[length - 2], hashes)
+        fits = fits & has(filters[length - 2], hashes)
         fits = fits[:-1] & fits[1:]
         hashes = shard.hash_runs(hashes, length)
         places = np.flatnonzero(fits)
@@ -161,7 +204,7 @@ def _count_candidates(docs: DataFrame, filters: list, longest: int, shard_bytes:
         maps = [f.value for f in filters]
         for shard in _shards(batches, shard_bytes):
             for length, places, hashes in _runs(shard, maps, longest):
-                passed = _has(maps[length - 1], hashes)
+                passed = has(maps[length - 1], hashes)
                 places, hashes = places[passed], hashes[passed]
                 places = places[np.argsort(hashes, kind="stable")]
                 # Runs with equal hashes are told apart by their words.
@@ -192,11 +235,11 @@ def count_phrases(
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     words = freeze(_count_words(docs, shard_bytes), "words")
     total = words.agg(F.sum("f")).first()[0] or 1
-    filters = [context.broadcast(_bitmap(words.filter(F.col("f") >= support)))]
+    filters = [context.broadcast(bitmap_of(_hash_words(words.filter(F.col("f") >= support))))]
     for _ in range(2, longest + 1):
-        filters.append(context.broadcast(_bitmap(_mine(docs, filters, total, support, shard_bytes))))
+        filters.append(context.broadcast(bitmap_of(_mine(docs, filters, total, support, shard_bytes))))
     phrases = _count_candidates(docs, filters, longest, shard_bytes).filter(F.col("f") >= support)
-    return words.drop("hash").unionByName(freeze(phrases, "phrases"))
+    return words.unionByName(freeze(phrases, "phrases"))
 
 
 def _parts(phrase: str, first: Column, size: Column) -> Column:
