@@ -46,17 +46,71 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(other)) for b in range(256)]
 
 
-class PrefixBpe:
-    """Encode words with the vocabulary and merges of a tokenizer file's text."""
+class WordPieces:
+    """Split texts as a tokenizer file's text says, and remember the ids of each word.
+
+    ``encode_word`` turns one word of the splitting pattern into ids.
+    """
 
     def __init__(self, tokenizer_json: str, most_cached: int = 100_000):
-        spec = json.loads(tokenizer_json)
-        model = spec["model"]
-        if model["type"] != "BPE" or not model.get("end_of_word_suffix") or spec["decoder"]:
+        self.spec = spec = json.loads(tokenizer_json)
+        if spec["model"]["type"] != "BPE" or not spec["model"].get("end_of_word_suffix") or spec["decoder"]:
             raise ValueError("needs a BPE tokenizer file with a word-end suffix and no decoder")
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.to_characters = str.maketrans({chr(b): c for b, c in enumerate(_byte_characters())})
+        self.normalize = self.tokenizer.normalizer.normalize_str
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}")).findall
+        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
+        self.words: dict[str, bytes] = {}
+        self.most_cached = most_cached
+
+    def encode_word(self, word: str) -> bytes:
+        raise NotImplementedError
+
+    def characters(self, word: str) -> str:
+        """The word's bytes as the vocabulary writes them."""
+        return word.encode("utf-8").decode("latin-1").translate(self.to_characters)
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Ids of a text without white space: special tokens, then words of the splitting pattern."""
+        parts = self.split_special(chunk) if self.split_special and "<" in chunk else [chunk]
+        ids, words = [], self.words
+        for part in parts:
+            if part in self.special:
+                ids.append(np.array([self.special[part]], "<u4").tobytes())
+                continue
+            # Below U+0250 every character is in composed form already.
+            part = part.lower() if max(part, default="") < "ɐ" else self.normalize(part)
+            for word in self.split(part):
+                found = words.get(word)
+                if found is None:
+                    if len(words) >= self.most_cached:
+                        words.clear()
+                    found = words[word] = self.encode_word(word)
+                ids.append(found)
+        return b"".join(ids)
+
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        return [*map(self.encode_chunk, chunks)]
+
+
+class LibraryBpe(WordPieces):
+    """Encode words with the tokenizers library's own model."""
+
+    def encode_word(self, word: str) -> bytes:
+        return np.array([token.id for token in self.tokenizer.model.tokenize(self.characters(word))], "<u4").tobytes()
+
+
+class PrefixBpe(WordPieces):
+    """Encode words with the vocabulary and merges of a tokenizer file's text."""
+
+    def __init__(self, tokenizer_json: str, most_cached: int = 100_000):
+        super().__init__(tokenizer_json, most_cached)
+        model = self.spec.pop("model")
         self.suffix = model["end_of_word_suffix"]
         vocabulary = model["vocab"]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*vocabulary.values(), *self.special.values()]) + 1
         self.size = size
         self.texts = vocabulary_texts(tokenizer_json)
@@ -81,15 +135,7 @@ class PrefixBpe:
                 self.automaton.add_word(symbols, (i, len(symbols)))
         self.automaton.make_automaton()
 
-        self.byte_characters = _byte_characters()
-        self.to_characters = str.maketrans({chr(b): c for b, c in enumerate(self.byte_characters)})
-        self.normalize = Tokenizer.from_str(tokenizer_json).normalizer.normalize_str
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}")).findall
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
         self.compatible: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.most_cached = most_cached
 
     def _symbols(self, token: str) -> str:
         if token.endswith(self.suffix) and len(token) > len(self.suffix):
@@ -115,7 +161,7 @@ class PrefixBpe:
 
     def encode_word(self, word: str) -> bytes:
         """Ids, as little-endian unsigned 32-bit numbers, of one word of the splitting pattern."""
-        text = word.encode("utf-8").decode("latin-1").translate(self.to_characters)
+        text = self.characters(word)
         text = text[:-1] + chr(ord(text[-1]) + _WORD_END)
         last, begins = [-1] * (len(text) + 1), [0] * (len(text) + 1)
         compatible, size = self.compatible, self.size
@@ -140,28 +186,6 @@ class PrefixBpe:
             at = begins[at]
         return np.array(ids[::-1], "<u4").tobytes()
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a text without white space: special tokens, then words of the splitting pattern."""
-        parts = self.split_special(chunk) if self.split_special and "<" in chunk else [chunk]
-        ids, words = [], self.words
-        for part in parts:
-            if part in self.special:
-                ids.append(np.array([self.special[part]], "<u4").tobytes())
-                continue
-            # Below U+0250 every character is in composed form already.
-            part = part.lower() if max(part, default="") < "ɐ" else self.normalize(part)
-            for word in self.split(part):
-                found = words.get(word)
-                if found is None:
-                    if len(words) >= self.most_cached:
-                        words.clear()
-                    found = words[word] = self.encode_word(word)
-                ids.append(found)
-        return b"".join(ids)
-
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        return [*map(self.encode_chunk, chunks)]
-
 
 def _shared_file(df: DataFrame, path: str):
     """The tokenizer file's text, read once by the driver and sent to the tasks."""

@@ -10,17 +10,18 @@ never crosses from one document into another.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from duka.llm.bpe import LibraryBpe
 from duka.llm.word_codes import WordEncoder, slices
 from duka.sources.tables import read_table
 
-_WORDS_AT_ONCE = 2_000  # the library's results take about a kilobyte each until they are read
+_MOST_WORDS = 200_000  # remembered by a worker, at about 200 bytes each
 PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -30,22 +31,10 @@ def binary_pieces(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(longest.bit_length() - 2, -1, -1) if rest >> b & 1]
 
 
+@lru_cache(maxsize=1)
 def _word_tokenizer(tokenizer_json: str) -> WordEncoder:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(words: list[str]) -> list[bytes]:
-        ids = []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            found = tokenizer.encode_batch_fast(words[start : start + _WORDS_AT_ONCE], add_special_tokens=False)
-            ids += [np.array(e.ids, "<u4").tobytes() for e in found]
-        return ids
-
-    probe = ["Two", "words,", "apart"]
-    if b"".join(encode(probe)) != encode([" ".join(probe)])[0]:
-        raise ValueError("the tokenizer joins text across white space, which word-wise encoding can't do")
-    return WordEncoder(encode)
+    """The encoder of a tokenizer file's text; a Python worker keeps it, and the words it knows, for later tasks."""
+    return WordEncoder(LibraryBpe(tokenizer_json, _MOST_WORDS).encode_chunks, _MOST_WORDS)
 
 
 def pack_documents(
