@@ -11,33 +11,62 @@ close partner.  One edit leaves the beginning or the end of a line as it was, so
 lines that share a beginning or an end with another one emit their deletions, and only
 for the part that may differ.
 
-Everything runs as DataFrame operations.  Line texts are shuffled once, for lines that
-share a beginning or end; otherwise lines move as hashes.
+Everything runs as DataFrame operations.  Texts are split into lines once; from then on
+lines are hashes and positions, and only those that may have a close partner are looked
+up in their texts again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from duka.operators.durable import freeze
 from duka.sources.tables import read_table
 
 _LINES = 1 << 31  # positions in one document
-_LAST_KEY = (1 << 63) - 1
+_NO_KEY = 1 << 62
 
 
 def _has_text(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line_no, line, words, h, g, at) of lines that aren't blank: h and g identify the text, at orders lines over all documents."""
-    lines = docs.select(F.col(key).cast("bigint").alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+def _number_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Add ``_document``, a number that orders documents by key and tells apart those that share one.
+
+    Rows that are equal in key and text have the same number.  Null keys come last, and
+    keys that aren't whole numbers in a fixed order of their own.
+    """
+    own = F.xxhash64(text)
+    place = F.col(key).cast("bigint") if isinstance(docs.schema[key].dataType, T.IntegralType) else F.when(F.col(key).isNotNull(), F.xxhash64(key))
+    place = F.coalesce(place, F.lit(_NO_KEY) + F.shiftrightunsigned(own, 2)).cast("decimal(19,0)")
+    number = place * F.lit(_LINES).cast("decimal(10,0)") + F.pmod(own, F.lit(_LINES)).cast("decimal(10,0)")
+    return docs.withColumn("_document", number.cast("decimal(30,0)"))
+
+
+def _line_of(at: Column) -> Column:
+    return F.pmod(at, F.lit(_LINES).cast("decimal(10,0)"))
+
+
+def _document_of(at: Column) -> Column:
+    return ((at - _line_of(at)) / F.lit(_LINES).cast("decimal(10,0)")).cast("decimal(30,0)")
+
+
+def _lines(docs: DataFrame, text: str, min_words: int) -> DataFrame:
+    """(_document, line_no, at, h, g, parts) of lines that aren't blank.
+
+    h and g identify a line's text, at orders lines over all documents, and parts are the
+    hashes of its beginning and end if it is long enough to be compared but for one word.
+    """
+    lines = docs.select("_document", F.posexplode(F.split(text, "\n")).alias("line_no", "line")).filter(_has_text(F.col("line")))
     lines = lines.withColumn("words", F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    document = F.coalesce("key", F.lit(_LAST_KEY)).cast("decimal(19,0)")
-    at = (document * F.lit(_LINES).cast("decimal(11,0)") + F.col("line_no")).cast("decimal(32,0)")
-    return lines.filter(_has_text(F.col("line"))).withColumns({"h": F.xxhash64("line"), "g": F.hash("line"), "at": at})
+    at = (F.col("_document") * F.lit(_LINES).cast("decimal(10,0)") + F.col("line_no")).cast("decimal(38,0)")
+    return lines.select(
+        "_document", "line_no", at.alias("at"), F.xxhash64("line").alias("h"), F.hash("line").alias("g"),
+        F.when(F.col("words") >= min_words, _part_keys()).alias("parts"),
+    )
 
 
 def _shared_words(words: Column) -> Column:
@@ -97,18 +126,29 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     )
 
 
-def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def _look_up(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` lines, each at its position ``first``, with their texts as ``line``."""
+    own = wanted.withColumn("line_no", _line_of(F.col("first")).cast("int"))
+    own = own.groupBy(_document_of(F.col("first")).alias("_document")).agg(F.collect_list(F.struct(*wanted.columns, "line_no")).alias("wanted"))
+    found = lambda lines: F.transform("wanted", lambda w: F.struct(w.alias("w"), F.get(lines, w["line_no"]).alias("line")))
+    # The one-element array keeps the text from being split again for each line.
+    looked = F.transform(F.array(F.split(F.col(text), "\n")), found)[0]
+    lines = docs.select("_document", text).join(own, "_document").select(F.explode(looked).alias("x"))
+    return lines.select(*[F.col(f"x.w.{c}") for c in wanted.columns], "x.line").dropDuplicates(["first"])
+
+
+def _near_lines(docs: DataFrame, text: str, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """(first, partner): distinct lines, by first position, and the earliest line before them one edit away."""
-    parts = lines.select("h", "g", F.explode(_part_keys()).alias("k")).select("h", "g", "k.*")
+    parts = lines.filter("parts IS NOT NULL").select("h", "g", F.explode("parts").alias("k")).select("h", "g", "k.*")
     shared = parts.groupBy("part").agg(F.min("h").alias("low"), F.max("h").alias("high")).filter("low <> high").select("part")
     likely = parts.join(shared, "part").groupBy("h", "g").agg(
         F.max("begins").alias("same_begin"), F.max(~F.col("begins")).alias("same_end"), F.min("n").alias("n")
     )
-    likely = freeze(likely.join(firsts.select("h", "g", "first"), ["h", "g"]), "likely-lines")
-    near = lines.select("h", "g", "at", "line", "words").join(likely, ["h", "g"]).filter("at = first")
+    likely = freeze(likely.join(firsts.select("h", "g", "first"), ["h", "g"]).drop("h", "g"), "likely-lines")
     blank = F.array(F.lit(""), F.lit(""))
-    near = near.select("first", "words", "same_begin", "same_end", "n", F.concat(blank, F.split("line", " "), blank).alias("padded"))
-    near = freeze(near.dropDuplicates(["first"]), "likely-texts")
+    words = F.split("line", " ")
+    near = _look_up(docs, text, likely).select("first", F.size(words).alias("words"), "same_begin", "same_end", "n", F.concat(blank, words, blank).alias("padded"))
+    near = freeze(near, "likely-texts")
 
     variants = near.select("first", F.explode(_deletions()).alias("v")).select("first", "v.*")
     least = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
@@ -124,6 +164,16 @@ def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return checked.groupBy("first").agg(F.min("partner").alias("partner"))
 
 
+def _repeats(docs: DataFrame, text: str, lines: DataFrame) -> DataFrame:
+    """(_document, line_no, origin, exact) of lines that repeat the earlier one at ``origin``."""
+    firsts = freeze(lines.groupBy("h", "g").agg(F.min("at").alias("first"), F.count("*").alias("copies")), "first-lines")
+    near = _near_lines(docs, text, lines, firsts)
+    origins = firsts.join(near, "first", "left").filter("copies > 1 OR partner IS NOT NULL")
+    origins = freeze(origins.select("h", "g", F.coalesce("partner", "first").alias("origin"), F.col("partner").isNull().alias("exact")), "origins")
+    found = lines.select("_document", "line_no", "h", "g", "at").join(origins, ["h", "g"]).filter("at > origin")
+    return found.select("_document", "line_no", "origin", "exact")
+
+
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 8) -> DataFrame:
     """One row per line that repeats an earlier one: key, line_no, first_key, first_line_no, exact.
 
@@ -133,35 +183,38 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ``min_words`` words say too little to be compared but for one word, so they repeat only
     equal lines.  Blank lines never count as repeated.  Words are what single spaces separate.
 
-    Null texts have no lines.  Documents with a null key come last, in no order among
-    themselves.  Rows that repeat a key are taken for one document.
+    Null texts have no lines.  Documents with a null key come last.  Documents that share a
+    key are told apart by their texts; those equal in both count as one.
     """
-    lines = _lines(docs, key, text)
-    firsts = freeze(lines.groupBy("h", "g").agg(F.min("at").alias("first"), F.count("*").alias("copies")), "first-lines")
-    near = _near_lines(lines.filter(F.col("words") >= max(3, min_words)), firsts)
-    origins = firsts.join(near, "first", "left").filter("copies > 1 OR partner IS NOT NULL")
-    origins = freeze(origins.select("h", "g", F.coalesce("partner", "first").alias("origin"), F.col("partner").isNull().alias("exact")), "origins")
-    found = lines.select("key", "line_no", "h", "g", "at").join(origins, ["h", "g"]).filter("at > origin")
-    line_no = F.pmod("origin", F.lit(_LINES).cast("decimal(11,0)"))
-    document = ((F.col("origin") - line_no) / F.lit(_LINES).cast("decimal(11,0)")).cast("bigint")
-    return found.select(
-        F.col("key").alias(key), "line_no", F.nullif(document, F.lit(_LAST_KEY)).alias("first_key"), line_no.cast("int").alias("first_line_no"), "exact"
-    )
+    docs = _number_documents(docs.select(key, text), key, text)
+    found = _repeats(docs, text, freeze(_lines(docs, text, max(3, min_words)), "lines"))
+    keys = docs.select("_document", key).dropDuplicates(["_document"])
+    firsts = keys.select(F.col("_document").alias("_first"), F.col(key).alias("first_key"))
+    found = found.join(keys, "_document").withColumn("_first", _document_of(F.col("origin"))).join(firsts, "_first")
+    return found.select(key, "line_no", "first_key", _line_of(F.col("origin")).cast("int").alias("first_line_no"), "exact")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 8) -> DataFrame:
     """The documents without lines that repeat an earlier one (see ``find_repeated_lines``).
 
     Columns stay as they are.  A document that loses lines and has only blank ones left is
-    dropped, so a copy disappears whole; one that had no text before stays.
+    dropped, so a copy disappears whole; one that had no text before stays.  Of rows that
+    are equal in key and text, one stays.
     """
-    gone = find_repeated_lines(docs, key, text, min_words).groupBy(F.col(key).alias("_key")).agg(F.collect_set("line_no").alias("_gone"))
-    joined = docs.join(gone, F.col(key).eqNullSafe(F.col("_key")), "left")
-    lines = F.split(F.col(text), "\n")
-    left = F.filter(lines, lambda line, i: ~F.array_contains("_gone", i))
+    numbered = _number_documents(docs, key, text)
+    lines = freeze(_lines(numbered, text, max(3, min_words)), "lines")
+    gone = _repeats(numbered.select("_document", text), text, lines).groupBy("_document").agg(F.collect_set("line_no").alias("_gone"))
+    joined = numbered.join(gone, "_document", "left")
+    left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_gone", i))
     kept = joined.withColumn("_left", F.when(F.col("_gone").isNotNull(), left))
     kept = kept.filter(F.col("_left").isNull() | F.exists("_left", _has_text))
-    return kept.withColumn(text, F.coalesce(F.array_join("_left", "\n"), F.col(text))).select(*docs.columns)
+    kept = kept.withColumn(text, F.coalesce(F.array_join("_left", "\n"), F.col(text)))
+
+    repeated = freeze(lines.groupBy("at").agg(F.count("*").alias("n")).filter("n > 1").select(_document_of(F.col("at")).alias("_document")).distinct(), "repeated-rows")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])
+        kept = kept.join(repeated, "_document", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def documents_without_repeats_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
