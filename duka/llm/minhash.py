@@ -13,13 +13,15 @@ documents:
   compared by their whole sets.  This joins up nearly all copies, in as many comparisons as
   lists have members.
 * What is left are lists whose members aren't all in one group yet.  There, members of
-  different groups are compared by their whole sets, in blocks of bounded size.
+  different groups are compared in blocks of bounded size: first by their sketches, then,
+  where these allow it, by their whole sets.
 
 Documents with equal sets count as one throughout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import comb
 
 import numpy as np
@@ -86,21 +88,22 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("key", "text_hash", "text").mapInArrow(run, schema)
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(node, shingles) of the ``wanted`` nodes, made again from their texts.
+def _whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
+    """(node, shingles) of some of the ``sets``, made again from their texts and written once.
 
     A bitmap of fixed size tells which texts to look at; a text too many does no harm.
     """
+    wanted = freeze(sets.select("node", "set_a", "set_b", "text_hash").join(nodes.distinct(), "node", "left_semi"), "wanted-sets")
     bits = docs.sparkSession.sparkContext.broadcast(bitmap_of(wanted.select(F.col("text_hash").alias("hash"))))
 
     def run(batches):
         for batch in slices(batches, "text"):
             looked = has(bits.value, batch.column("text_hash").to_numpy().view(np.uint64))
-            sets = shingle_sets(batch.column("text").filter(pa.array(looked)), shingle)
-            yield pa.RecordBatch.from_arrays([*_digests(sets), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_a", "set_b", "shingles"])
+            found = shingle_sets(batch.column("text").filter(pa.array(looked)), shingle)
+            yield pa.RecordBatch.from_arrays([*_digests(found), pa.array([s.tobytes() for s in found], pa.binary())], ["set_a", "set_b", "shingles"])
 
     found = docs.select("text_hash", "text").mapInArrow(run, "set_a long, set_b long, shingles binary")
-    return found.join(wanted.select("node", "set_a", "set_b"), ["set_a", "set_b"]).select("node", "shingles").dropDuplicates(["node"])
+    return freeze(found.join(wanted, ["set_a", "set_b"]).select("node", "shingles").dropDuplicates(["node"]), "whole-sets")
 
 
 def _surely_shared(percent: int) -> int:
@@ -169,56 +172,84 @@ def count_shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def links_between_groups(sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of a ``left`` and a ``right`` set from different groups that are alike enough.
+def pairs_between_groups(
+    sets: list[np.ndarray], groups: np.ndarray, left: np.ndarray, right: np.ndarray, alike: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Pairs (i, j) of a ``left`` and a ``right`` set from different groups that are alike.
 
-    One pair is enough for two sets' groups, so pairs that join the same set to the same
-    group again are left out.
+    ``alike`` tells it from the places of both and the number of elements they share.
     """
     # Members of the largest group needn't be compared with each other.
     names, sizes = np.unique(groups, return_counts=True)
     strays = np.flatnonzero(left & (groups != names[sizes.argmax()])) if right.all() else np.flatnonzero(left)
     others = np.flatnonzero(right)
-    lengths = np.array([*map(len, sets)])
-    links = []
+    found = [np.zeros((0, 2), np.int64)]
     step = max(1, _MOST_COUNTED // max(1, len(others)))
-    for start in range(0, len(strays), step):
+    for start in range(0, len(strays) if len(others) else 0, step):
         some = strays[start : start + step]
         shared = count_shared([sets[i] for i in some], [sets[i] for i in others])
-        union = lengths[some][:, None] + lengths[others][None, :] - shared
-        rows, columns = np.nonzero((100 * shared >= percent * union) & (groups[some][:, None] != groups[others][None, :]))
-        pairs = pd.DataFrame({"a": some[rows], "b": others[columns], "group": groups[others[columns]]}).drop_duplicates(["a", "group"])
-        links += [*zip(pairs["a"].tolist(), pairs["b"].tolist())]
-    return links
+        rows, columns = np.nonzero(alike(some[:, None], others[None, :], shared) & (groups[some][:, None] != groups[others][None, :]))
+        found.append(np.column_stack([some[rows], others[columns]]))
+    return np.concatenate(found)
 
 
-def _links_in_block(percent: int):
+def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str) -> DataFrame:
+    """Apply ``compare`` to the members of each list, ``value``, so that any two meet.
+
+    A list that is too large for one task is cut into blocks, and each two blocks are
+    compared in a task of their own.
+    """
+    lists = members.groupBy("value").agg(F.ceil(F.sum(size) / _BLOCK).alias("blocks"))
+    members = members.join(lists, "value").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    meets = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    meets = meets.withColumns({
+        "i": F.least("block", "other"), "j": F.greatest("block", "other"),
+        "left": F.col("block") <= F.col("other"), "right": F.col("block") >= F.col("other"),
+    })
+    return meets.groupBy("value", "i", "j").applyInPandas(compare, schema)
+
+
+def _plausible(percent: int):
+    """Members of a list whose sketches allow that they are alike to one of another group."""
+    surely = _surely_shared(percent)
+
     def of(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.int64) for s in rows["shingles"]]
-        nodes = rows["node"].to_numpy()
-        found = links_between_groups(sets, rows["component"].to_numpy(), rows["left"].to_numpy(bool), rows["right"].to_numpy(bool), percent)
-        found = np.array(found, np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
+        n = rows["n"].to_numpy()
+
+        def alike(i, j, shared):
+            whole = (n[i] <= SKETCH) & (n[j] <= SKETCH)
+            sizes = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+            return sizes & np.where(whole, 100 * shared >= percent * (n[i] + n[j] - shared), shared >= surely)
+
+        masks = rows["left"].to_numpy(bool), rows["right"].to_numpy(bool)
+        found = np.unique(pairs_between_groups([*rows["sketch"]], rows["component"].to_numpy(), *masks, alike))
+        return rows.iloc[found][["value", "node", "component", "n"]]
 
     return of
 
 
-def _links_of_rest(lists: DataFrame, groups: DataFrame, sizes: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links between members of one list that aren't in one group yet.
+def _linked(percent: int):
+    """Links between members of a list, by their whole sets."""
 
-    A list with too many shingles for one task is cut into blocks, and each two of them
-    are compared in a task of their own.
-    """
-    members = lists.select("value", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(sizes, "node")
-    mixed = members.groupBy("value").agg(F.sum("n").alias("total"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    mixed = mixed.filter("low <> high AND members > 2").select("value", F.ceil(F.col("total") / _BLOCK).alias("blocks"))
-    members = members.join(mixed, "value").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    meets = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    meets = meets.select(
-        "value", "node", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"),
-    )
-    return meets.join(whole, "node").groupBy("value", "i", "j").applyInPandas(_links_in_block(percent), "a long, b long")
+    def of(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, groups, nodes = [np.frombuffer(s, np.int64) for s in rows["shingles"]], rows["component"].to_numpy(), rows["node"].to_numpy()
+        n = np.array([*map(len, sets)])
+        masks = rows["left"].to_numpy(bool), rows["right"].to_numpy(bool)
+        found = pairs_between_groups(sets, groups, *masks, lambda i, j, shared: 100 * shared >= percent * (n[i] + n[j] - shared))
+        # One link from a document to a group is enough.
+        links = pd.DataFrame({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]], "group": groups[found[:, 1]]})
+        return links.drop_duplicates(["a", "group"])[["a", "b"]]
+
+    return of
+
+
+def _rest(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(value, node, component, n): members of lists that may be alike to another member that isn't in their group yet."""
+    members = lists.select("value", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    members = members.join(mixed.filter("low <> high AND members > 2").select("value"), "value").join(sets.select("node", "n", "sketch"), "node")
+    found = _in_blocks(members, F.size("sketch"), _plausible(percent), "value long, node long, component long, n long")
+    return found.distinct()
 
 
 def group_alike(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -244,14 +275,15 @@ def group_alike(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     one, other = sets.select("node", "n", "sketch"), sets.select(F.col("node").alias("first"), F.col("n").alias("m"), F.col("sketch").alias("other"))
     likely = freeze(stars.join(one, "node").join(other, "first").filter(_likely(percent)).select("node", "first"), "likely-pairs")
 
-    wanted = sets.join(lists.select("node").distinct(), "node", "left_semi")
-    whole = freeze(_whole_sets(docs, wanted, shingle), "whole-sets")
+    whole = _whole_sets(docs, sets, likely.select("node").union(likely.select("first")), shingle)
     pairs = likely.join(whole, "node").join(whole.select(F.col("node").alias("first"), F.col("shingles").alias("others")), "first")
     links = freeze(pairs.filter(_alike(percent)("shingles", "others")).select(F.col("node").alias("a"), F.col("first").alias("b")), "links")
     groups = freeze(connected_components(links), "groups")
 
-    rest = _links_of_rest(lists, groups, sets.select("node", "n"), whole, percent)
-    groups = connected_components(links.unionByName(freeze(rest, "links-of-rest")))
+    rest = freeze(_rest(lists, groups, sets, percent), "rest")
+    members = rest.join(_whole_sets(docs, sets, rest.select("node"), shingle), "node")
+    more = _in_blocks(members, F.col("n"), _linked(percent), "a long, b long")
+    groups = connected_components(links.unionByName(freeze(more, "links-of-rest")))
 
     members = sets.select("set_a", "set_b", "node", "first_key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = freeze(members, "members")

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from duka.llm.minhash import count_shared, group_alike, links_between_groups
+from duka.llm.minhash import count_shared, group_alike, pairs_between_groups
 
 
 def by_all_pairs(rows, shingle: int, percent: int) -> list[tuple]:
@@ -73,10 +73,9 @@ def test_shared_elements_are_counted():
     assert count_shared(sets, sets).tolist() == expected
 
 
-def test_links_join_what_is_alike_in_other_groups():
-    sets = [np.arange(i, i + 20) for i in range(0, 12)]  # neighbours are alike, those three apart are not
+def test_pairs_of_different_groups():
+    sets = [np.arange(i, i + 20) for i in range(12)]
     groups, everything = np.array([0] * 6 + [*range(1, 7)]), np.ones(12, bool)
-    found = {frozenset(pair) for pair in links_between_groups(sets, groups, everything, everything, 80)}
-    assert {frozenset((i, i + 1)) for i in range(6, 11)} <= found
-    assert any(6 in pair and min(pair) < 6 for pair in found)
-    assert all(abs(a - b) <= 2 for a, b in map(tuple, found))
+    found = pairs_between_groups(sets, groups, everything, everything, lambda i, j, shared: shared >= 18)
+    pairs = {(i, j) for i in range(12) for j in range(12) if abs(i - j) <= 2 and groups[i] != groups[j]}
+    assert {frozenset(p) for p in found.tolist()} == {frozenset(p) for p in pairs}
