@@ -30,7 +30,6 @@ _START, _SYSTEM, _USER, _ASSISTANT = range(4)  # states: nothing yet, or the rol
 _AFTER = {"s": {_START: _SYSTEM}, "u": {_START: _USER, _SYSTEM: _USER, _ASSISTANT: _USER}, "a": {_USER: _ASSISTANT}}
 _SOUND = (_START, _ASSISTANT)  # states that a conversation may end in
 _REROLE, _DELETE, _INSERT, _TRUNCATED = 3, 4, 3, 3
-_CELL = "array<struct<p:int,q:int,cost:bigint,edits:string>>"
 _STEPS = "array<struct<at:bigint,edit:string,role:string>>"
 _MUST_GO = "x"
 _TEXT = r"[^\x20\x09-\x0D]"
@@ -103,24 +102,26 @@ def _whole(cell: Cell) -> tuple[int, str]:
     return min(closed[_START, q] for q in _SOUND if (_START, q) in closed)
 
 
-def _rows(cell: Cell) -> list[dict]:
-    return [{"p": p, "q": q, "cost": cost, "edits": edits} for (p, q), (cost, edits) in cell.items()]
+def _write(cell: Cell) -> str:
+    """A cell as text, to keep it in a column: states, cost and edits of each symbol."""
+    return " ".join(f"{p},{q},{cost},{edits}" for (p, q), (cost, edits) in cell.items())
 
 
-def _cell(rows) -> Cell:
-    return {(r["p"], r["q"]): (r["cost"], r["edits"]) for r in rows}
+def _read(text: str) -> Cell:
+    found = (symbol.split(",") for symbol in text.split(" "))
+    return {(int(p), int(q)): (int(cost), edits) for p, q, cost, edits in found}
 
 
 def _parse(words: pd.Series) -> pd.Series:
-    return words.map(lambda word: _rows(_word_cell(word)))
+    return words.map(lambda word: _write(_word_cell(word)))
 
 
 def _combine(spans: pd.Series) -> pd.Series:
-    return spans.map(lambda cells: _rows(_combined([*map(_cell, cells)])))
+    return spans.map(lambda cells: _write(_combined([*map(_read, cells)])))
 
 
 def _choose(cells: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_whole(_cell(rows)) for rows in cells], columns=["cost", "edits"])
+    return pd.DataFrame([_whole(_read(cell)) for cell in cells], columns=["cost", "edits"])
 
 
 def _steps(edits: pd.Series) -> pd.Series:
@@ -183,14 +184,14 @@ def plan_repairs(marked: DataFrame) -> DataFrame:
     code = F.when(F.col("fault").isin("blank", "duplicate"), _MUST_GO).when(F.col("fault") == "truncated", F.upper(initial)).otherwise(initial)
     block = F.floor(F.col("at") / _BLOCK).alias("block")
     words = marked.groupBy("group", block).agg(F.sort_array(F.collect_list(F.struct("at", code.alias("code")))).alias("turns"))
-    cells = words.select("group", "block", F.pandas_udf(_parse, _CELL)(F.array_join("turns.code", "")).alias("cell"))
+    cells = words.select("group", "block", F.pandas_udf(_parse, "string")(F.array_join("turns.code", "")).alias("cell"))
     longest = marked.agg(F.max("at")).first()[0] or 0
     while longest >= _BLOCK:
         longest //= _BLOCK
         spans = cells.groupBy("group", F.floor(F.col("block") / _BLOCK).alias("block")).agg(
             F.sort_array(F.collect_list(F.struct("block", "cell"))).alias("spans")
         )
-        cells = spans.select("group", "block", F.pandas_udf(_combine, _CELL)("spans.cell").alias("cell"))
+        cells = spans.select("group", "block", F.pandas_udf(_combine, "string")("spans.cell").alias("cell"))
     return cells.select("group", F.pandas_udf(_choose, "cost bigint, edits string")("cell").alias("best")).select("group", "best.*")
 
 
