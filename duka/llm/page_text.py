@@ -29,6 +29,18 @@ _BLOCKS = {
     "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ROWS = {"tr", "tbody", "thead", "tfoot"}
+#: Elements whose end tag may be left out: what starts after them, what may hold more of them inside, and whose end ends them.
+_OPEN_ENDED = {
+    "p": (_BLOCKS - {"br"}, set(), _BLOCKS - {"br", "p"}),
+    "li": ({"li"}, {"ul", "ol", "menu"}, set()),
+    "dt": ({"dt", "dd"}, {"dl"}, set()),
+    "dd": ({"dt", "dd"}, {"dl"}, set()),
+    "td": ({"td", "th"} | _ROWS, {"table"}, _ROWS),
+    "th": ({"td", "th"} | _ROWS, {"table"}, _ROWS),
+    "tr": (_ROWS, {"table"}, _ROWS - {"tr"}),
+}
 #: Words in a class, id or role that mark what isn't the article.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -49,7 +61,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, bool, int]] = []
         self.parts: list[str] = []
         self.plain = self.links = self.main = 0
-        self.skipped, self.depth = "", 0  # element whose content is left out, and how often it is open
+        self.skipped, self.depth = "", 0  # element whose content is left out, and how many are open inside that matter for its end
         self.marked = False
 
     def end_line(self) -> None:
@@ -60,18 +72,22 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            if self.skipped != "p" or tag not in _BLOCKS:
+            if self.skipped not in _OPEN_ENDED:
                 self.depth += tag == self.skipped
                 return
-            self.skipped = ""  # a block ends an open paragraph
+            next_ones, holders, _ = _OPEN_ENDED[self.skipped]
+            if self.depth or tag not in next_ones:
+                self.depth += tag in holders
+                return
+            self.skipped = ""
         if tag in _BLOCKS:
             self.end_line()
         if tag in _VOID:
             return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         aside = named and tag not in ("html", "body", "main") and not _ASIDE_WORDS.isdisjoint(re.split("[^a-z]+", named))
-        if tag in _NEVER_TEXT or aside:
-            self.skipped, self.depth = tag, 1
+        if tag in _NEVER_TEXT or (aside and not (self.main and tag in _HEADINGS)):
+            self.skipped, self.depth = tag, int(tag not in _OPEN_ENDED)
         elif tag in _MAIN:
             self.main += 1
             self.marked = True
@@ -84,10 +100,18 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
+            if self.skipped not in _OPEN_ENDED:
+                self.depth -= tag == self.skipped
+                if not self.depth:
+                    self.skipped = ""
+                return
+            _, holders, ends = _OPEN_ENDED[self.skipped]
+            if self.depth:
+                self.depth -= tag in holders
+                return
+            if tag != self.skipped and tag not in holders | ends:
+                return
+            self.skipped = ""
         if tag in _BLOCKS:
             self.end_line()
         if tag in _MAIN:

@@ -3,7 +3,9 @@
 Two documents are linked if their fingerprints differ in few bits, and a group is all
 that links connect.  Candidates come from exact keys: a fingerprint has six blocks of
 bits, and two that differ in at most three bits agree on at least three whole blocks, so
-every close pair shares one of the twenty keys made of three blocks.
+every close pair shares one of the twenty keys made of three blocks.  A key with very many
+fingerprints is made narrower: the bits it leaves open are cut into four parts, and a
+close pair agrees on at least one of them too.
 
 The distinct fingerprints that share a key are compared through pivots.  The first is
 any fingerprint of the set.  Its distances to all others are one row of the table; those
@@ -31,6 +33,7 @@ from duka.sources.tables import read_table
 
 _BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))  # first bit and width
 _MOST_COMPARED = 4_000_000  # pairs compared at once, to bound memory
+_CROWDED = 50_000  # fingerprints with one key, beyond which the key is made narrower
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -70,6 +73,24 @@ def _block_keys(print_: Column) -> Column:
     return F.array(*keys)
 
 
+def _open_parts() -> list[int]:
+    """For each key, in the order of ``_block_keys``, four masks of the bits that it leaves open."""
+    masks = []
+    for blocks in combinations(_BLOCKS, 3):
+        bits = [first + i for first, width in _BLOCKS if (first, width) not in blocks for i in range(width)]
+        for part in range(4):
+            mask = sum(1 << bit for bit in bits[part::4])
+            masks.append(mask - ((mask >> 63) << 64))
+    return masks
+
+
+def _narrower(crowded: DataFrame) -> DataFrame:
+    """The rows of crowded keys under four narrower keys each."""
+    parts = crowded.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(3))))
+    mask = F.get(F.array(*map(F.lit, _open_parts())), 4 * F.col("table") + F.col("part"))
+    return parts.select("print", "table", "bits", "part", F.col("print").bitwiseAND(mask).alias("more"))
+
+
 def close_links(prints: np.ndarray, bound: int) -> list[tuple[int, int]]:
     """Pairs within ``bound`` bits that connect all that close pairs connect (not all such pairs).
 
@@ -120,7 +141,7 @@ def _links_in_key(bound: int):
 
 
 def group_near_copies(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3, crowded: int = _CROWDED
 ) -> DataFrame:
     """One row per document: key, fingerprint (signed 64-bit), component_id.
 
@@ -128,30 +149,43 @@ def group_near_copies(
     fingerprints, such as all that have no words, share a group.  ``max_bits`` is 3 at
     most.  Null texts count as empty; rows that repeat a key each get a row.
     """
+    rows = _grouped(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle, max_bits, crowded)
+    return rows.select(F.col("key").alias(key), "fingerprint", F.col("first.key").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, crowded: int = _CROWDED) -> DataFrame:
+    """key, own, fingerprint and first of each row: own tells apart texts that share a key, first is its group's least key and own."""
     if max_bits > 3:
         raise ValueError("six blocks find all pairs of up to three differing bits")
-    prints = freeze(docs.select(F.col(key), _fingerprints(shingle)(F.col(text)).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy(F.col("fingerprint").alias("print")).agg(F.min(key).alias("first_key"))
+    prints = docs.select("key", F.xxhash64("text").alias("own"), _fingerprints(shingle)(F.col("text")).alias("fingerprint"))
+    prints = freeze(prints, "fingerprints")
+    first = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "own")).alias("first_key")
+    distinct = prints.groupBy(F.col("fingerprint").alias("print")).agg(first)
     distinct = freeze(distinct, "distinct-fingerprints")
     keyed = distinct.select("print", F.explode(_block_keys(F.col("print"))).alias("k")).select("print", "k.*")
-    shared = keyed.groupBy("table", "bits").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    links = keyed.join(shared, ["table", "bits"]).groupBy("table", "bits").applyInPandas(_links_in_key(max_bits), "a long, b long")
+    shared = keyed.groupBy("table", "bits").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = keyed.join(shared, ["table", "bits"])
+    usual = shared.filter(F.col("n") <= crowded).select("print", "table", "bits", F.lit(-1).alias("part"), F.lit(0).cast("bigint").alias("more"))
+    keys = usual.unionByName(_narrower(shared.filter(F.col("n") > crowded)))
+    links = keys.groupBy("table", "bits", "part", "more").applyInPandas(_links_in_key(max_bits), "a long, b long")
     found = connected_components(freeze(links.distinct(), "links")).withColumnRenamed("node", "print")
     members = distinct.join(found, "print", "left").withColumn("component", F.coalesce("component", "print"))
     members = freeze(members, "members")
-    least = members.groupBy("component").agg(F.min("first_key").alias("component_id"))
-    ids = members.join(least, "component").select(F.col("print").alias("fingerprint"), "component_id")
-    return prints.join(ids, "fingerprint").select(key, "fingerprint", "component_id")
+    least = members.groupBy("component").agg(F.min("first_key").alias("first"))
+    ids = members.join(least, "component").select(F.col("print").alias("fingerprint"), "first")
+    return prints.join(ids, "fingerprint")
 
 
-def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents whose key is the smallest of their group of near-copies, with all columns.
 
-    Rows with a null key are kept: there is no telling which of them would stay.
+    Null keys come last.  Documents that share a key are told apart by their texts; rows
+    that are equal in both stay or go together.
     """
-    groups = group_near_copies(docs, key, text, **options)
-    dropped = groups.filter(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(dropped, key, "left_anti")
+    groups = _grouped(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle, max_bits)
+    same = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("own") == F.col("first.own"))
+    dropped = groups.filter(~same).select(F.col("key").alias("_key"), F.col("own").alias("_own"))
+    return docs.join(dropped, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_own")), "left_anti")
 
 
 def near_copies_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
