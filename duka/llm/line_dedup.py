@@ -150,7 +150,7 @@ def _near_lines(docs: DataFrame, text: str, lines: DataFrame, firsts: DataFrame)
     near = _look_up(docs, text, likely).select("first", F.size(words).alias("words"), "same_begin", "same_end", "n", F.concat(blank, words, blank).alias("padded"))
     near = freeze(near, "likely-texts")
 
-    variants = near.select("first", F.explode(_deletions()).alias("v")).select("first", "v.*")
+    variants = freeze(near.select("first", F.explode(_deletions()).alias("v")).select("first", "v.*"), "deletions")
     least = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
     met = variants.groupBy("variant").agg(
         least("replaced").alias("replaced"), least("longer").alias("longer"), least("shorter").alias("shorter"),
