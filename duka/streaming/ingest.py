@@ -23,7 +23,7 @@ from duka.operators.clean import survivors_with_reason, to_sales_rows
 from duka.operators.durable import freeze, path_exists
 from duka.schema import LINE_KEY, RAW_LINE_SCHEMA, SALES_KEY
 from duka.sources.landing import listed_lines
-from duka.sources.warehouse import create_sales_table, drop_stored, insert_if_absent
+from duka.sources.warehouse import create_sales_table, drop_stored, insert_if_absent, stored_loads, stored_near
 from duka.streaming.common import file_stream, run_to_completion
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, table: str, state_dir: str) ->
     # Written once: the dedup shuffle then runs a single time for the stored-key
     # filter, the quarantine and the insert.
     candidates = freeze(candidates, "ingest-candidates")
-    spark.catalog.refreshTable(table)
-    fresh = freeze(drop_stored(candidates, spark.table(table), SALES_KEY), "ingest-fresh")
+    stored = stored_loads(spark, table)
+    fresh = freeze(drop_stored(candidates, stored_near(stored, candidates), SALES_KEY), "ingest-fresh")
     rejected = fresh.filter(F.col("reason").isNotNull())
     rejected.select(SALES_KEY).write.mode("overwrite").parquet(f"{rejected_dir}/batch_id={batch_id}")
     null_ids = listed.filter(F.col(SALES_KEY).isNull()).select(*LINE_KEY, SALES_KEY, F.lit("null_id").alias("reason"))
