@@ -21,7 +21,7 @@ Documents with equal sets count as one throughout.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -193,6 +193,25 @@ def pairs_between_groups(
     return np.concatenate(found)
 
 
+def _for_each_list(compare: Callable[[pd.DataFrame], pd.DataFrame]):
+    """Apply ``compare`` to each run of rows with one value, i and j; most have few rows, too few for a call by Spark."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            keys = rows[["value", "i", "j"]].to_numpy()
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+            held = rows.iloc[starts[-1] :]
+            found = [r for a, b in zip(starts[:-1], starts[1:]) if len(r := compare(rows.iloc[a:b]))]
+            if found:
+                yield pd.concat(found)
+        if held is not None and len(held):
+            yield compare(held)
+
+    return run
+
+
 def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str) -> DataFrame:
     """Apply ``compare`` to the members of each list, ``value``, so that any two meet.
 
@@ -206,7 +225,7 @@ def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str)
         "i": F.least("block", "other"), "j": F.greatest("block", "other"),
         "left": F.col("block") <= F.col("other"), "right": F.col("block") >= F.col("other"),
     })
-    return meets.groupBy("value", "i", "j").applyInPandas(compare, schema)
+    return meets.repartition("value", "i", "j").sortWithinPartitions("value", "i", "j").mapInPandas(_for_each_list(compare), schema)
 
 
 def _plausible(percent: int):
