@@ -93,8 +93,15 @@ def band_distribution(sales: DataFrame) -> DataFrame:
     ).orderBy(band_order(F.col("revenue_band")), F.col("revenue_band").asc_nulls_last())
 
 
-# The six reports of the suite, in the order they are printed.
-SUITE = ["monthly_revenue", "top_counties", "category_revenue", "payment_breakdown", "top_shops", "band_distribution"]
+# The six reports of the suite, in the order they are printed, and what each groups by, its label first.
+SUITE_KEYS = {
+    "monthly_revenue": ["month_name", "month"],
+    "top_counties": ["county"],
+    "category_revenue": ["product_category"],
+    "payment_breakdown": ["payment_method"],
+    "top_shops": ["shop_name"],
+    "band_distribution": ["revenue_band"],
+}
 
 
 def report_suite(sales: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -104,35 +111,20 @@ def report_suite(sales: DataFrame, k: int = TOP_K) -> DataFrame:
     report; a window per report then numbers the rows, applies the top-k cuts and the
     shares.  Every report therefore sees the same table state.
     """
-    sets = [["month_name", "month"], ["county"], ["product_category"], ["payment_method"], ["shop_name"], ["revenue_band"]]
-    cols = ["month_name", "month", "county", "product_category", "payment_method", "shop_name", "revenue_band"]
-    g = sales.groupingSets(
-        [[F.col(c) for c in s] for s in sets],
-        *cols,
-    ).agg(
+    cols = [c for keys in SUITE_KEYS.values() for c in keys]
+    g = sales.groupingSets([[F.col(c) for c in keys] for keys in SUITE_KEYS.values()], *cols).agg(
         count_rows(),
         revenue(),
-        F.sum("amount").alias("_sum"),
-        F.count("amount").alias("_n"),
-        *[F.grouping(c).alias(f"_g_{c}") for c in ["month", "county", "product_category", "payment_method", "shop_name", "revenue_band"]],
+        F.count("amount").alias("amounts"),
+        *[F.grouping(keys[0]).alias(f"_g_{report}") for report, keys in SUITE_KEYS.items()],
     )
-    report = (
-        F.when(F.col("_g_month") == 0, F.lit("monthly_revenue"))
-        .when(F.col("_g_county") == 0, F.lit("top_counties"))
-        .when(F.col("_g_product_category") == 0, F.lit("category_revenue"))
-        .when(F.col("_g_payment_method") == 0, F.lit("payment_breakdown"))
-        .when(F.col("_g_shop_name") == 0, F.lit("top_shops"))
-        .when(F.col("_g_revenue_band") == 0, F.lit("band_distribution"))
-    )
-    label = (
-        F.when(F.col("report") == "monthly_revenue", F.col("month_name"))
-        .when(F.col("report") == "top_counties", F.col("county"))
-        .when(F.col("report") == "category_revenue", F.col("product_category"))
-        .when(F.col("report") == "payment_breakdown", F.col("payment_method"))
-        .when(F.col("report") == "top_shops", F.col("shop_name"))
-        .otherwise(F.col("revenue_band"))
-    )
-    g = g.withColumn("report", report).withColumn("label", label)
+    report = F.coalesce(*[F.when(F.col(f"_g_{report}") == 0, F.lit(report)) for report in SUITE_KEYS])
+    label = F.coalesce(*[F.when(F.col(f"_g_{report}") == 0, F.col(keys[0])) for report, keys in SUITE_KEYS.items()])
+    return suite_of_groups(g.select(report.alias("report"), label.alias("label"), "month", "transactions", "amounts", "total_revenue"), k)
+
+
+def suite_of_groups(g: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The six reports from their groups: report, label, month, transactions, amounts (non-NULL ones) and total_revenue."""
     r = F.col("report")
     by_revenue = r.isin("top_counties", "category_revenue", "top_shops")
     w = Window.partitionBy("report").orderBy(
@@ -149,7 +141,7 @@ def report_suite(sales: DataFrame, k: int = TOP_K) -> DataFrame:
         "label",
         "transactions",
         "total_revenue",
-        F.when(r == "category_revenue", exact_mean(F.col("_sum"), F.col("_n"))).alias("avg_transaction"),
+        F.when(r == "category_revenue", exact_mean(F.col("total_revenue"), F.col("amounts"))).alias("avg_transaction"),
         F.when(r.isin("payment_breakdown", "band_distribution"), share).alias("pct_of_transactions"),
     )
     return out.filter(~r.isin("top_counties", "top_shops") | (F.col("position") <= k))
