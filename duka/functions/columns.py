@@ -72,4 +72,4 @@ def revenue_band(amount: Column, edges: list[float] = BAND_EDGES, labels: list[s
 
 def customer_key(phone: Column) -> Column:
     """A customer is the phone text with one trailing '.0' removed (a float-typed load)."""
-    return F.regexp_replace(phone, r"\.0$", "")
+    return F.regexp_replace(phone, r"\.0\z", "")

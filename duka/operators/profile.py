@@ -81,8 +81,8 @@ def phone_format_issues(lines: DataFrame) -> DataFrame:
     p = F.col("customer_phone")
     issue = (
         F.when(p.isNull(), F.lit("missing"))
-        .when(p.rlike(r"^07[0-9]{8}$"), F.lit(None))
-        .when(p.rlike(r"^7[0-9]{8}$"), F.lit("no_leading_zero"))
+        .when(p.rlike(r"^07[0-9]{8}\z"), F.lit(None))
+        .when(p.rlike(r"^7[0-9]{8}\z"), F.lit("no_leading_zero"))
         .when(p.contains(" "), F.lit("has_space"))
         .otherwise(F.lit("other"))
     )

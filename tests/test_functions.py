@@ -44,3 +44,13 @@ def test_parse_and_calendar(spark):
 def test_customer_key_strips_one_float_suffix(spark):
     df = spark.createDataFrame([("711000000.0",), ("0711000000",), ("7.0.0",), (None,)], "p string")
     assert [r.c for r in df.select(customer_key(F.col("p")).alias("c")).collect()] == ["711000000", "0711000000", "7.0", None]
+
+
+def test_a_final_line_break_is_part_of_a_phone(spark):
+    # Made-up phones.
+    from duka.functions.columns import customer_key
+    from duka.operators.profile import phone_format_issues
+
+    phones = spark.createDataFrame([("0712345678\n",), ("712345678.0\n",), ("0712345678",)], "customer_phone string")
+    assert [r[0] for r in phones.select(customer_key(phones.customer_phone)).collect()] == ["0712345678\n", "712345678.0\n", "0712345678"]
+    assert [(r.issue, r.lines) for r in phone_format_issues(phones).collect()] == [("other", 2)]
