@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from duka.operators.durable import scratch_path
 from duka.sources.landing import listed_lines
@@ -66,6 +67,32 @@ def test_line_numbers_survive_many_splits(spark):
     assert all(got[i] == f"{i}.00" for i in range(1, 60001))
 
 
+def test_quoted_line_breaks_across_splits_read_as_by_one_task(spark):
+    """Many tasks find the same rows as Spark's reader of whole files does."""
+    rnd = random.Random(11)
+    root = scratch_path(spark, "bucket")
+    # Made-up cells with quotes, commas, line breaks and stray quotes inside plain cells.
+    cells = ["", "a", '12" pipe', '"x, y"', '"say ""hi"""', '"one\ntwo"', '"\n\n"', '"a"",\n""b"', '"\r\n"', '""', "long " * 9]
+    wide = "transaction_id,shop_name,county"
+    for n in range(6):
+        path = os.path.join(root.replace("file:", ""), f"raw/f{n}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        some = cells if n % 2 else [c for c in cells if "\n" not in c]
+        lines = [",".join([f"T{i}", rnd.choice(some), rnd.choice(some)]) + rnd.choice(["", "", "\n"] if n > 2 else [""]) for i in range(150)]
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join([wide, *lines]) + ("\n" if n else ""))
+    whole = spark.read.option("multiLine", "true").option("escape", '"').option("header", "true").option("recursiveFileLookup", "true")
+    want = sorted((r.file_name, *map(str, r[1:])) for r in whole.csv(root).selectExpr("_metadata.file_name", *wide.split(",")).collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        got = read_landing_csv(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(want) == 900
+    assert sorted((r.source_file.split("/")[-1], str(r.transaction_id), str(r.shop_name), str(r.county)) for r in got) == want
+    assert all(r.transaction_id == f"T{r.line_no - 1}" for r in got)
+
+
 def test_landed_csv_reads_back_in_arrival_order(spark):
     from pyspark.sql import functions as F
 
