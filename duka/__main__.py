@@ -16,6 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from duka.operators.durable import remove_frozen
 from duka.plans import audits, customers, distribution, jobs, reports, trends
 from duka.sources.tables import raw_files, raw_lines
 from duka.sources.warehouse import create_sales_table
@@ -64,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         run.reports.show(100, truncate=False)
     else:
         _reports()[args.name](spark, args.tables).show(args.rows, truncate=False)
+    remove_frozen(spark)
     return 0
 
 

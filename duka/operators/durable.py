@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_frozen: list[str] = []  # folders that freeze made in this process
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, registering it with the context."""
@@ -39,10 +41,18 @@ def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
     """Write ``df`` once under the checkpoint folder and return a DataFrame reading it."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _frozen.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_frozen(spark: SparkSession) -> None:
+    """Delete what this process has frozen so far, once no DataFrame that reads it is needed any more."""
+    while _frozen:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_frozen.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")

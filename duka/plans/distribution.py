@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duka.operators.durable import freeze
 from duka.plans.tables_dir import over_stored
 
-
 QUANTILES = [0.5, 0.9, 0.99]
+_AMOUNTS_PER_RANGE = 10_000  # of money, so a million different amounts
 
 
 def approx_amount_quantiles_by_category(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -29,36 +32,38 @@ def approx_amount_quantiles_by_category(sales: DataFrame, accuracy: int = 10000)
     )
 
 
-def high_amount_outliers(sales: DataFrame, q: float = 0.999, accuracy: int = 100000) -> DataFrame:
+def high_amount_outliers(sales: DataFrame, q: float = 0.999) -> DataFrame:
     """Sales above the exact ``q`` quantile of their category (amount at rank ceil(q*n)).
 
-    Sorting a whole category in one task would not survive a category holding a third of
-    all sales, so the exact threshold is found in two steps.  One aggregation gives each
-    category's count n and, from a quantile sketch, a lower bound ``_floor`` whose rank is
-    safely below ceil(q*n) (the sketch's rank error is at most n / accuracy).  Only the
-    tail at or above that bound, about (1 - q + margin) of the rows, is then ranked
-    exactly: a tail row's rank is n - (tail size) + its position in the tail.
+    The quantile comes from counts, so no task sorts the sales of a category: counts per
+    range of amounts show which range holds the rank, and counts per amount within that
+    range show the amount.  Either way a category has at most a million counts.
     """
-    margin = max(1.0 - q, 10.0 / accuracy)
-    amounts = sales.filter(F.col("amount").isNotNull()).select("transaction_id", "product_category", "amount")
-    stats = amounts.groupBy(F.col("product_category").alias("_cat")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("amount", max(q - margin, 0.0), accuracy).alias("_floor"),
+    amounts = sales.filter(F.col("amount").isNotNull()).select(
+        "transaction_id", "product_category", "amount", F.floor(F.col("amount") / _AMOUNTS_PER_RANGE).cast("bigint").alias("range")
     )
-    joined = amounts.join(stats, amounts["product_category"].eqNullSafe(stats["_cat"]))
-    tail = joined.filter(F.col("amount") >= F.col("_floor"))
-    per_cat = Window.partitionBy("_cat")
-    rank = F.col("_n") - F.count(F.lit(1)).over(per_cat) + F.row_number().over(per_cat.orderBy("amount"))
-    ranked = tail.withColumn("_rank", rank)
-    target = F.ceil(F.lit(q) * F.col("_n"))
-    threshold = F.max(F.when(F.col("_rank") == target, F.col("amount"))).over(per_cat)
+    category = Window.partitionBy("product_category")
+    ranges = amounts.groupBy("product_category", "range").agg(F.count("*").alias("n"))
+    ranges = ranges.withColumn("rank", F.ceil(F.lit(Decimal(str(q))) * F.sum("n").over(category)).cast("bigint"))
+    # Written, so that Spark knows how small they are before it plans the joins.
+    held = freeze(_holding_rank(ranges, "range").withColumnsRenamed({"product_category": "category", "range": "held"}), "quantile-ranges")
+    within = amounts.join(held, F.col("product_category").eqNullSafe(F.col("category")) & (F.col("range") == F.col("held")))
+    counts = within.groupBy("product_category", "amount").agg(F.count("*").alias("n"), F.first("rank").alias("rank"))
+    thresholds = freeze(_holding_rank(counts, "amount").select(F.col("product_category").alias("category"), F.col("amount").alias("threshold")), "thresholds")
     return (
-        ranked.withColumn("threshold", threshold)
-        .filter(F.col("amount") > F.col("threshold"))
+        amounts.join(thresholds, F.col("product_category").eqNullSafe(F.col("category")))
+        .filter("amount > threshold")
         .select("transaction_id", "product_category", "amount", F.col("threshold").cast("decimal(12,2)").alias("threshold"))
     )
 
 
+def _holding_rank(counts: DataFrame, value: str) -> DataFrame:
+    """Per category the ``value`` whose ``n`` rows include number ``rank``, and that row's number among them."""
+    so_far = F.sum("n").over(Window.partitionBy("product_category").orderBy(value))
+    rank = F.col("rank") - (so_far - F.col("n"))
+    return counts.withColumn("rank", rank).filter("rank BETWEEN 1 AND n").drop("n")
+
+
 def sample_transactions_by_month(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of stored sales, the same on any partitioning.
 

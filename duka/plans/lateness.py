@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duka.operators.clean import clean_sales_with_arrival
+from duka.operators.durable import freeze
 from duka.sources.landing import listed_lines
 from duka.sources.tables import raw_files, raw_lines
 from duka.streaming.common import prefix_max_in_order
@@ -30,7 +31,8 @@ def late_lines_by_hour(
 
     ``rows`` are cleaned sales with the (source_file, line_no) of their kept line.
     """
-    blocked = rows.withColumn("_blk", F.floor(F.col("line_no") / block_lines))
+    needed = rows.select("source_file", "line_no", "transaction_date", "amount", F.floor(F.col("line_no") / block_lines).alias("_blk"))
+    blocked = freeze(needed, "sale-times")
     p = prefix_max_in_order(blocked, "transaction_date", ["source_file", "_blk", "line_no"], ["source_file", "_blk"])
     late = F.col("_prev_max").isNotNull() & (F.col("transaction_date") < F.col("_prev_max") - F.lit(lateness))
     return p.groupBy(F.window("transaction_date", "1 hour").start.alias("window_start")).agg(

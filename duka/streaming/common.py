@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from duka.operators.durable import freeze
+
 log = logging.getLogger(__name__)
 
 
@@ -69,16 +71,29 @@ def prefix_max_in_order(
     """Add ``_prev_max``: the largest ``value`` among rows strictly earlier in ``order``.
 
     ``order`` must be a total order whose leading columns are ``block``.  The running max
-    is taken inside each block by a window, the earlier blocks contribute through a
-    running max over one summary row per block, and ``start`` (a literal or NULL) stands
-    for everything before ``df``.  No window ever spans more than one block of rows.
+    is taken inside each block by a window, the earlier blocks contribute one maximum
+    each, and ``start`` (a literal or NULL) stands for everything before ``df``.  No window
+    ever spans more than one block of rows.
     """
     w_in = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = df.withColumn("_in_prev", F.max(value).over(w_in))
-    per_block = df.groupBy(*block).agg(F.max(value).alias("_bmax"))
-    w_blocks = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select(*block, F.max("_bmax").over(w_blocks).alias("_blk_prev"))
-    joined = within.join(before, block)
+    joined = within.join(_max_of_earlier_blocks(df.groupBy(*block).agg(F.max(value).alias("_bmax")), block), block)
     start_col = F.lit(start) if start is not None else F.lit(None)
     prev = F.greatest(F.col("_in_prev"), F.col("_blk_prev"), start_col.cast(df.schema[value].dataType))
     return joined.withColumn("_prev_max", prev).drop("_in_prev", "_blk_prev")
+
+
+def _max_of_earlier_blocks(maxima: DataFrame, block: list[str]) -> DataFrame:
+    """``block`` and ``_blk_prev``: the largest ``_bmax`` of all blocks before it.
+
+    Blocks are dealt to tasks by ranges of their order.  Each task's maximum is carried to
+    the tasks after it: one row per task, however many blocks there are.
+    """
+    # Written first, because dealing by ranges reads its input twice.
+    dealt = freeze(maxima, "block-maxima").repartitionByRange(*block).withColumn("_task", F.spark_partition_id())
+    dealt = freeze(dealt, "dealt-maxima")
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = dealt.groupBy("_task").agg(F.max("_bmax").alias("_tmax")).select("_task", F.max("_tmax").over(earlier).alias("_tasks_prev"))
+    along = Window.partitionBy("_task").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt.withColumn("_own_prev", F.max("_bmax").over(along)).join(F.broadcast(tasks), "_task")
+    return placed.select(*block, F.greatest("_own_prev", "_tasks_prev").alias("_blk_prev"))

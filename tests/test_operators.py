@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from duka.operators.components import bipartite_components
+from duka.operators.durable import freeze, path_exists, remove_frozen, scratch_path
 from duka.operators.ranking import equal_buckets, global_row_number
 from duka.operators.sessions import sessions
 from duka.plans import customers, distribution
@@ -109,6 +111,30 @@ def test_prefix_max_in_order(spark):
         best = max(best, v)
 
 
+def test_outliers_lie_above_the_exact_quantile(spark):
+    rnd = random.Random(8)
+    # Made-up amounts: many ties, one category with most rows, a null category, refunds below zero.
+    rows = [(f"t{i}", rnd.choice(["hot"] * 5 + ["b", None]), Decimal(rnd.choice([-250, 5, 5, 999_999, 1_000_000, rnd.randint(-10**6, 10**9)])) / 100) for i in range(2000)]
+    rows += [("one", "single", Decimal("7.00")), ("none", "hot", None)]
+    sales = spark.createDataFrame(rows, "transaction_id string, product_category string, amount decimal(12,2)")
+    for q in (0.5, 0.9, 0.999, 1.0):
+        want = set()
+        for category in {r[1] for r in rows}:
+            own = sorted((r for r in rows if r[1] == category and r[2] is not None), key=lambda r: r[2])
+            threshold = own[math.ceil(Decimal(str(q)) * len(own)) - 1][2]
+            want |= {(*r, threshold) for r in own if r[2] > threshold}
+        assert {tuple(r) for r in distribution.high_amount_outliers(sales, q).collect()} == want
+
+
+def test_frozen_folders_can_be_removed(spark):
+    kept = scratch_path(spark, "kept")
+    spark.range(3).write.parquet(kept)
+    path = freeze(spark.range(5)).inputFiles()[0].rsplit("/", 1)[0]
+    assert path_exists(spark, path)
+    remove_frozen(spark)
+    assert not path_exists(spark, path) and path_exists(spark, kept)
+
+
 def test_approximate_queries_meet_their_bounds(spark, sf01):
     sales = stored_sales(spark, sf01)
     cust = customers.with_customer(sales)
