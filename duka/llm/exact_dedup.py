@@ -23,6 +23,7 @@ from duka.sources.tables import read_table
 
 HASH_BITS = 48
 _ROWS_PER_MESSAGE = 1_000_000
+_ROWS_PER_OWNER = 5_000_000
 
 
 def golomb_encode(ordered: np.ndarray) -> tuple[bytes, int]:
@@ -102,9 +103,12 @@ def _suspects(frames):
         yield pd.DataFrame({"key": np.concatenate(found)}) if found else pd.DataFrame({"key": np.array([], np.int64)})
 
 
-def suspect_keys(rows: DataFrame) -> DataFrame:
-    """Of rows (key bigint, hash bigint below 2**48), the distinct keys whose hash occurs twice or more."""
-    owners = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def suspect_keys(rows: DataFrame, rows_per_owner: int = _ROWS_PER_OWNER) -> DataFrame:
+    """Of rows (key bigint, hash bigint below 2**48), the distinct keys whose hash occurs twice or more.
+
+    The number of owners follows that of the rows, so that what one owner holds stays bounded.
+    """
+    owners = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // rows_per_owner))
     sent = freeze(
         rows.mapInPandas(
             _messages(owners),

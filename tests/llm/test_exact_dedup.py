@@ -41,6 +41,13 @@ def test_copies_are_marked_as_grouping_marks_them(spark, texts):
 def test_equal_hashes_of_different_texts_are_only_suspects(spark):
     rows = spark.createDataFrame([(1, 5), (2, 5), (3, 9), (4, (1 << 48) - 1)], "key long, hash long").repartition(3)
     assert sorted(r.key for r in suspect_keys(rows).collect()) == [1, 2]
+    assert sorted(r.key for r in suspect_keys(rows, rows_per_owner=1).collect()) == [1, 2]
+
+
+def test_many_owners_find_the_same_suspects(spark):
+    rows = spark.range(2000).selectExpr("id AS key", "shiftrightunsigned(xxhash64(id % 1500), 16) AS hash")
+    found = sorted(r.key for r in suspect_keys(rows, rows_per_owner=100).collect())
+    assert found == [*range(500), *range(1500, 2000)]
 
 
 def test_no_documents(spark):
