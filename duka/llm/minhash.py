@@ -225,6 +225,7 @@ def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str)
         "i": F.least("block", "other"), "j": F.greatest("block", "other"),
         "left": F.col("block") <= F.col("other"), "right": F.col("block") >= F.col("other"),
     })
+    meets = meets.drop("blocks", "block", "other")
     return meets.repartition("value", "i", "j").sortWithinPartitions("value", "i", "j").mapInPandas(_for_each_list(compare), schema)
 
 
@@ -266,7 +267,9 @@ def _rest(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) ->
     """(value, node, component, n): members of lists that may be alike to another member that isn't in their group yet."""
     members = lists.select("value", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    members = members.join(mixed.filter("low <> high AND members > 2").select("value"), "value").join(sets.select("node", "n", "sketch"), "node")
+    # 16 bits of each retained number suffice to count shared ones: the count is never too low, and seldom too high.
+    short = F.transform("sketch", lambda number: (number.bitwiseAND(0xFFFF) - 0x8000).cast("smallint"))
+    members = members.join(mixed.filter("low <> high AND members > 2").select("value"), "value").join(sets.select("node", "n", short.alias("sketch")), "node")
     found = _in_blocks(members, F.size("sketch"), _plausible(percent), "value long, node long, component long, n long")
     return found.distinct()
 
