@@ -6,6 +6,7 @@ import os
 import random
 
 from duka.operators.durable import scratch_path
+from duka.plans import jobs
 from duka.sources.landing import listed_lines
 from duka.sources.landing_csv import read_landing_csv
 
@@ -108,3 +109,16 @@ def test_landed_csv_reads_back_in_arrival_order(spark):
     want = sorted(tuple(r) for r in clean_sales(listed_lines(original)).collect())
     got = sorted(tuple(r) for r in clean_sales(listed_lines(back)).collect())
     assert got == want
+
+
+def test_full_run_splits_the_cells_once(spark, monkeypatch):
+    root = scratch_path(spark, "bucket")
+    path = os.path.join(root.replace("file:", ""), "raw/2026/01/sales_2026_01_000.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(OBJECTS["raw/2026/01/sales_2026_01_000.csv"])
+    monkeypatch.setattr(jobs, "run_sales_etl", lambda files, lines, table, **paths: lines)
+    lines = jobs.run_sales_etl_from_csv(spark, root, "unused")
+    assert "from_csv" in read_landing_csv(spark, root)._jdf.queryExecution().toString()
+    assert "from_csv" not in lines._jdf.queryExecution().toString()
+    assert sorted(r.transaction_id for r in lines.collect()) == ["T1", "T2"]
