@@ -173,3 +173,14 @@ def test_the_secret_is_in_no_plan(spark):
 
     df = spark.range(1).select(pseudonyms("made-up secret", "phone")(F.col("id").cast("string")))
     assert "made-up" not in df._jdf.queryExecution().toString()
+
+
+def test_only_lines_with_repeated_ids_are_compared(spark, monkeypatch):
+    from duka.operators import corrections
+
+    frozen = []
+    monkeypatch.setattr(corrections, "freeze", lambda df, name: frozen.append(df) or df)
+    rows = [line(1, "T01"), line(2, "T02"), line(3, "T01", amount="99.00"), line(4, "T03")]
+    found = corrections.find_corrections(listed_lines(fixtures.lines(spark, rows)))
+    assert [r.transaction_id for r in found.collect()] == ["T01"]
+    assert sorted(r.transaction_id for r in frozen[0].collect()) == ["T01", "T01"]
