@@ -17,6 +17,7 @@ a bit cost time, but never change a result: the last count goes by the phrases'
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,19 +119,25 @@ def _runs(shard: _Shard, filters: list[np.ndarray], longest: int) -> Iterator[tu
         yield length, places, hashes[places]
 
 
-def _mine(docs: DataFrame, filters: list, total: int, support: int, shard_bytes: int) -> DataFrame:
-    """Hashes of the runs, one word longer than the last filter's, that may occur ``support`` times.
+def _pack(found: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted 32-bit hashes and their counts in about two bytes each: gaps between many hashes are small."""
+    gaps = np.diff(found, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4)
+    return zlib.compress(gaps.T.tobytes() + counts.tobytes(), 1)
 
-    A shard with a tenth of the corpus's ``total`` words reports the runs that it holds a
-    tenth of ``support`` times.  What it leaves out counts as ``spare``: one less than that.
-    A run stays if what was reported and the spare counts of the other shards suffice.
 
-    Filters look at the first bits of a hash only, so 32 of them are enough to add up by.
-    They travel as arrays, one for each range of hashes.
-    """
+def _unpack(packed: bytes, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.frombuffer(zlib.decompress(packed), np.uint8)
+    n = len(packed) // (4 + kind.itemsize)
+    gaps = np.ascontiguousarray(packed[: 4 * n].reshape(4, n).T).view(np.uint32).ravel()
+    return np.cumsum(gaps, dtype=np.uint32), packed[4 * n :].view(kind)
+
+
+def _reported(docs: DataFrame, filters: list, total: int, support: int, shard_bytes: int) -> DataFrame:
+    """(range, runs, spare): what each shard finds for ``_mine``, in one row for each range of hashes."""
     length = len(filters) + 1
     ranges = total // _BUCKET_WORDS + 1
     edges = np.array([(i << 32) // ranges for i in range(ranges + 1)], np.uint64)
+    kind = np.min_scalar_type(support)
 
     def run(batches):
         maps = [f.value for f in filters]
@@ -141,33 +148,13 @@ def _mine(docs: DataFrame, filters: list, total: int, support: int, shard_bytes:
                 hashes = found if n == length else hashes
             found, counts = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_counts=True)
             found, counts = found[counts >= share], np.minimum(counts[counts >= share], support) - (share - 1)
+            counts = counts.astype(kind)
             cuts = np.searchsorted(found, edges)
             used = np.flatnonzero((np.diff(cuts) > 0) | (share > 1))
-            pieces = lambda values: pa.array([values[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary())
-            columns = [pa.array(used), pieces(found), pieces(counts.astype(np.int32)), pa.array(np.full(len(used), share - 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "hashes", "counts", "spare"])
+            runs = pa.array([_pack(found[cuts[i] : cuts[i + 1]], counts[cuts[i] : cuts[i + 1]]) for i in used], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(used), runs, pa.array(np.full(len(used), share - 1))], ["range", "runs", "spare"])
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, own = np.unique(np.frombuffer(b"".join(rows["hashes"]), np.uint32), return_inverse=True)
-        sums = np.bincount(own, np.frombuffer(b"".join(rows["counts"]), np.int32), len(hashes))
-        frequent = hashes[sums + rows["spare"].sum() >= support].astype(np.uint64) << np.uint64(32)
-        return pd.DataFrame({"hash": frequent.view(np.int64)})
-
-    found = docs.mapInArrow(run, "range long, hashes binary, counts binary, spare long")
-    return found.groupBy("range").applyInPandas(add_up, "hash long")
-
-
-def _runs(shard: _Shard, filters: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, places, hashes) of runs whose shorter runs all pass the filters of their lengths; ``filters[0]`` is for words."""
-    hashes, fits = shard.hash_runs(None, 1), shard.real
-    for length in range(2, longest + 1):
-        if len(fits) < 2:
-            return
-        fits = fits & has(filters[length - 2], hashes)
-        fits = fits[:-1] & fits[1:]
-        hashes = shard.hash_runs(hashes, length)
-        places = np.flatnonzero(fits)
-        yield length, places, hashes[places]
+    return docs.mapInArrow(run, "range long, runs binary, spare long")
 
 
 def _mine(docs: DataFrame, filters: list, total: int, support: int, shard_bytes: int) -> DataFrame:
@@ -175,26 +162,21 @@ def _mine(docs: DataFrame, filters: list, total: int, support: int, shard_bytes:
 
     A shard with a tenth of the corpus's ``total`` words reports the runs that it holds a
     tenth of ``support`` times.  What it leaves out counts as ``spare``: one less than that.
-    A run stays if what was reported and all spare counts of other shards suffice.
+    A run stays if what was reported and the spare counts of the other shards suffice.
+
+    Filters look at the first bits of a hash only, so 32 of them are enough to add up by.
+    They travel packed, one array for each range of hashes.
     """
-    length = len(filters) + 1
+    kind = np.min_scalar_type(support)
 
-    def run(batches):
-        maps = [f.value for f in filters]
-        for shard in _shards(batches, shard_bytes):
-            share = max(1, -(-support * int(shard.real.sum()) // total))
-            yield pa.RecordBatch.from_pydict({"hash": pa.array([None], pa.int64()), "n": [0], "spare": [share - 1]})
-            for n, _, hashes in _runs(shard, maps, length):
-                if n == length:
-                    found, counts = np.unique(hashes, return_counts=True)
-                    found, counts = found[counts >= share], counts[counts >= share]
-                    columns = [pa.array(found.view(np.int64)), pa.array(counts), pa.array(np.full(len(found), share - 1))]
-                    yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "spare"])
-
-    found = docs.mapInArrow(run, "hash long, n long, spare long").groupBy("hash").agg(F.sum("n").alias("n"), F.sum("spare").alias("spare"))
-    found = freeze(found, "mined-runs")
-    spare = found.filter("hash IS NULL").agg(F.coalesce(F.sum("spare"), F.lit(0))).first()[0]
-    return found.filter(F.col("hash").isNotNull() & (F.col("n") + spare - F.col("spare") >= support))
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        found, counts = map(np.concatenate, zip(*(_unpack(runs, kind) for runs in rows["runs"])))
+        hashes, own = np.unique(found, return_inverse=True)
+        sums = np.bincount(own, counts, len(hashes))
+        frequent = hashes[sums + rows["spare"].sum() >= support].astype(np.uint64) << np.uint64(32)
+        return pd.DataFrame({"hash": frequent.view(np.int64)})
+
+    return _reported(docs, filters, total, support, shard_bytes).groupBy("range").applyInPandas(add_up, "hash long")
 
 
 def _count_candidates(docs: DataFrame, filters: list, longest: int, shard_bytes: int) -> DataFrame:

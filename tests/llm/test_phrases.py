@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from duka.llm.phrases import find_collocations
+from duka.llm.bitmaps import bitmap_of, has
+from duka.llm.phrases import _mine, _reported, _runs, _shards, find_collocations
 
 
 def by_counting_all(rows, support: int, most: int = 2000) -> list[tuple]:
@@ -68,3 +71,18 @@ def test_keeps_the_best_only(spark):
 def test_nothing_to_find(spark):
     for rows in ([], [("en", "too few words")]):
         assert find_collocations(spark.createDataFrame(rows, "lang string, text string")).collect() == []
+
+
+def test_mined_runs_travel_packed(spark):
+    """A shard sends one row for all the runs it finds, not a row for each, and no frequent run is lost."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(200)) + " new york" for _ in range(100)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(4)
+    every = [spark.sparkContext.broadcast(np.full(1 << 20, 2**64 - 1, np.uint64))]
+    found = _reported(docs, every, 100 * 202, 40, 16_000_000)
+    assert found.count() == 4
+    frequent = _mine(docs, every, 100 * 202, 40, 16_000_000)
+    assert frequent.columns == ["hash"]
+    shard = next(_shards(iter([pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["new york"]})]), 1))
+    (_, _, wanted), = _runs(shard, [every[0].value], 2)
+    assert has(bitmap_of(frequent), wanted).all() and frequent.count() < 1000
