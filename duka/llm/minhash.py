@@ -1,19 +1,20 @@
-"""Group documents whose sets of word shingles are alike, by bottom-k sketches.
-
-One hash function gives every shingle a number.  A document's sketch is the smallest 32
-numbers of its set, or all of them if it has fewer.  Two alike sets share most of what
-their sketches retain, so an inverted list of each retained number leads to all alike
-documents:
-
-* A document is entered under its rarest numbers only.  Two sketches that share many
-  numbers share a rare one, and lists of very common shingles, which would bring together
-  documents that have little else in common, don't arise.
-* Every member of a list is compared with the list's first.  The smallest numbers of the
-  union of two sketches estimate how alike the sets are, and only likely pairs are
-  compared by their whole sets.  This joins up nearly all copies, in as many comparisons as
-  lists have members.
+"""Group documents whose sets of word shingles are alike, by MinHash signatures.
+
+One hash function gives every shingle a number, and many others derived from it each
+pick one shingle of a set, the one with the least value.  Two sets pick the same one as
+often as they are alike.  A document's signature is one byte of each pick.  Inverted lists
+lead to all alike documents:
+
+* Signatures are cut into bands of five picks, and documents with an equal band share a
+  list.  There are so many bands that two sets which are just alike enough have an equal
+  one in all but one of two million cases.  Documents with little in common hardly ever do.
+* Sets of at most 32 shingles are listed under their rarest ones instead, so many that two
+  alike sets certainly share a list.
+* Every member of a list is compared with the list's first.  Signatures estimate how alike
+  the sets are, and only likely pairs are compared by their whole sets.  This joins up
+  nearly all copies, in as many comparisons as lists have members.
 * What is left are lists whose members aren't all in one group yet.  There, members of
-  different groups are compared in blocks of bounded size: first by their sketches, then,
+  different groups are compared in blocks of bounded size: first by their signatures, then,
   where these allow it, by their whole sets.
 
 Documents with equal sets count as one throughout.
@@ -22,7 +23,8 @@ Documents with equal sets count as one throughout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import comb
+from functools import cache
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from duka.llm.bitmaps import bitmap_of, has, spread
 from duka.llm.word_codes import code_words, slices
@@ -38,7 +41,9 @@ from duka.operators.components import connected_components
 from duka.operators.durable import freeze
 from duka.sources.tables import read_table
 
-SKETCH = 32
+SHORT = 32  # shingles of a set that is listed and compared as a whole
+_BAND = 5  # picks that make up a band
+_MISSED = 5e-7  # how often sets that are just alike enough may share no band, or too few picks
 _BLOCK = 500_000  # shingles that are compared at once
 _MOST_COUNTED = 4_000_000  # pairs, or shared shingles, counted at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -73,17 +78,41 @@ def _digests(sets: list[np.ndarray]) -> list[pa.Array]:
     return [pa.array(halves[:, i].view(np.int64)) for i in range(2)]
 
 
-def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
-    """key, text_hash, n, set_a, set_b, sketch of every row."""
+def _bands(percent: int) -> int:
+    """How many bands it takes so that two sets, just alike enough, have an equal one."""
+    equal = (percent / 100) ** _BAND
+    return ceil(log(_MISSED) / log(1 - equal)) if equal < 1 else 1
+
+
+@cache
+def _factors(picks: int) -> np.ndarray:
+    """An odd number for each hash function: the number of a shingle times it is that function's value."""
+    factors = (spread(np.arange(1, picks + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    return factors[:, None]
+
+
+def signature(found: np.ndarray, picks: int) -> bytes:
+    """One byte of each shingle that ``picks`` hash functions pick from a set."""
+    numbers = (found.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    least = np.full(picks, 2**32 - 1, np.uint32)
+    for start in range(0, len(numbers), 512):
+        np.minimum(least, (_factors(picks) * numbers[start : start + 512]).min(axis=1), out=least)
+    return least.astype(np.uint8).tobytes()
+
+
+def _sketches(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """key, text_hash, n, set_a, set_b of every row, with ``whole`` for short sets and ``signature`` for those that longer ones may be like."""
+    picks = _BAND * _bands(percent)
 
     def run(batches):
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), shingle)
-            sketch = pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))
-            columns = [batch.column("key"), batch.column("text_hash"), pa.array([*map(len, sets)], pa.int64()), *_digests(sets), sketch]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "n", "set_a", "set_b", "sketch"])
+            whole = pa.array([s if len(s) <= SHORT else None for s in sets], pa.list_(pa.int64()))
+            signatures = pa.array([signature(s, picks) if 100 * len(s) > SHORT * percent else None for s in sets], pa.binary())
+            columns = [batch.column("key"), batch.column("text_hash"), pa.array([*map(len, sets)], pa.int64()), *_digests(sets), whole, signatures]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "n", "set_a", "set_b", "whole", "signature"])
 
-    more = {"n": "bigint", "set_a": "bigint", "set_b": "bigint", "sketch": "array<bigint>"}
+    more = {"n": "bigint", "set_a": "bigint", "set_b": "bigint", "whole": "array<bigint>", "signature": "binary"}
     schema = docs.select("key", "text_hash", *[F.lit(None).cast(kind).alias(name) for name, kind in more.items()]).schema
     return docs.select("key", "text_hash", "text").mapInArrow(run, schema)
 
@@ -107,41 +136,58 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame, shingle: int
 
 
 def _surely_shared(percent: int) -> int:
-    """How many retained numbers two sets, just alike enough, share in all but one of a million cases."""
-    p, chance = percent / 100, 0.0
-    for n in range(SKETCH + 1):
-        chance += comb(SKETCH, n) * p**n * (1 - p) ** (SKETCH - n)
-        if chance > 1e-6:
+    """How many picks the signatures of two sets, just alike enough, share in all but one of two million cases."""
+    p, chance, picks = percent / 100, 0.0, _BAND * _bands(percent)
+    for n in range(picks + 1):
+        chance += comb(picks, n) * p**n * (1 - p) ** (picks - n)
+        if chance > _MISSED:
             return n
-    return SKETCH
+    return picks
 
 
-def _lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(value, node): inverted lists of the rarest retained numbers, each set of members once."""
-    values = sets.select("node", "n", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, value): so many of the rarest shingles of each short set that alike sets share one."""
+    values = sets.filter("whole IS NOT NULL").select("node", "n", F.explode("whole").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("documents")).filter("documents > 1")
-    own = values.join(shared, "value").groupBy("node", "n", "m").agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("own"))
-    # If both sketches hold whole sets, the number of shared shingles is certain; otherwise it is nearly so.
-    least = F.when(F.col("n") * 100 <= SKETCH * percent, F.ceil(F.col("n") * percent / 100)).otherwise(F.col("m") - SKETCH + _surely_shared(percent))
-    # Numbers that no other sketch retains are the rarest, and take up places.
-    places = F.col("size") - least + 1
-    own = own.withColumn("size", F.size("own").cast("bigint")).withColumn("places", F.greatest(F.lit(0), places).cast("int"))
-    lists = own.select("node", F.explode(F.slice("own.value", 1, F.col("places"))).alias("value"))
-    lists = freeze(lists, "sketch-lists")
+    own = values.join(shared, "value").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("own"))
+    # Shingles that no other short set has are the rarest, and take up places.
+    places = F.size("own") - F.ceil(F.col("n") * percent / 100) + 1
+    return own.select("node", F.explode(F.slice("own.value", 1, F.greatest(F.lit(0), places).cast("int"))).alias("value"))
+
+
+def _lists(sets: DataFrame, percent: int) -> DataFrame:
+    """(value, node, first): inverted lists of rare shingles and of bands, each set of members once."""
+    band = lambda i: F.xxhash64(F.substr("signature", i * _BAND + 1, F.lit(_BAND)), i)
+    bands = F.transform(F.sequence(F.lit(0), F.lit(_bands(percent) - 1)), band)
+    banded = sets.filter("signature IS NOT NULL").select("node", F.explode(bands).alias("value"))
+    # Bands have odd numbers and shingles even ones, so they never share a list.
+    lists = banded.withColumn("value", F.col("value").bitwiseOR(F.lit(1).cast("bigint"))).unionByName(
+        _rarest(sets, percent).withColumn("value", F.col("value").bitwiseAND(F.lit(-2).cast("bigint"))).distinct()
+    )
+    lists = freeze(lists, "all-lists")
+    # Nearly all bands have one document only.
+    several = lists.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
+    lists = freeze(lists.join(several.select("value"), "value"), "shared-lists")
     members = lists.groupBy("value").agg(
         F.count("*").alias("members"), F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
     )
-    once = members.filter("members > 1").groupBy("members", "first", "x", "y").agg(F.min("value").alias("value"))
+    once = members.groupBy("members", "first", "x", "y").agg(F.min("value").alias("value"))
     return lists.join(once.select("value", "first"), "value")
 
 
+@F.pandas_udf(IntegerType())
+def _same_picks(left: pd.Series, right: pd.Series) -> pd.Series:
+    count = lambda a, b: np.count_nonzero(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)) if a and b else 0
+    return pd.Series([*map(count, left, right)], dtype="int32")
+
+
 def _likely(percent: int) -> Column:
-    """Whether the sketches ``sketch`` and ``other`` may belong to sets that are alike enough."""
-    union = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
-    both = F.size(F.array_intersect(F.array_intersect(union, "sketch"), "other"))
+    """Whether a set and the ``other`` may be alike enough."""
     sizes = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    return sizes & (both * SKETCH >= F.size(union) * _surely_shared(percent))
+    both = F.size(F.array_intersect("whole", "other_whole"))
+    short = F.col("whole").isNotNull() & F.col("other_whole").isNotNull()
+    return sizes & F.when(short, both * 100 >= (F.col("n") + F.col("m") - both) * percent).otherwise(F.col("same") >= _surely_shared(percent))
 
 
 def _alike(percent: int):
@@ -230,19 +276,22 @@ def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str)
 
 
 def _plausible(percent: int):
-    """Members of a list whose sketches allow that they are alike to one of another group."""
+    """Members of a list whose signatures, or whole short sets, allow that they are alike to one of another group."""
     surely = _surely_shared(percent)
 
     def of(rows: pd.DataFrame) -> pd.DataFrame:
-        n = rows["n"].to_numpy()
+        n, whole = rows["n"].to_numpy(), rows["whole"].notna().all()
+        if whole:
+            sets = [*rows["whole"]]
+        else:
+            sets = [np.frombuffer(s, np.uint8) + 256 * np.arange(len(s)) for s in rows["signature"]]
 
         def alike(i, j, shared):
-            whole = (n[i] <= SKETCH) & (n[j] <= SKETCH)
             sizes = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
-            return sizes & np.where(whole, 100 * shared >= percent * (n[i] + n[j] - shared), shared >= surely)
+            return sizes & (100 * shared >= percent * (n[i] + n[j] - shared) if whole else shared >= surely)
 
         masks = rows["left"].to_numpy(bool), rows["right"].to_numpy(bool)
-        found = np.unique(pairs_between_groups([*rows["sketch"]], rows["component"].to_numpy(), *masks, alike))
+        found = np.unique(pairs_between_groups(sets, rows["component"].to_numpy(), *masks, alike))
         return rows.iloc[found][["value", "node", "component", "n"]]
 
     return of
@@ -267,10 +316,9 @@ def _rest(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) ->
     """(value, node, component, n): members of lists that may be alike to another member that isn't in their group yet."""
     members = lists.select("value", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    # 16 bits of each retained number suffice to count shared ones: the count is never too low, and seldom too high.
-    short = F.transform("sketch", lambda number: (number.bitwiseAND(0xFFFF) - 0x8000).cast("smallint"))
-    members = members.join(mixed.filter("low <> high AND members > 2").select("value"), "value").join(sets.select("node", "n", short.alias("sketch")), "node")
-    found = _in_blocks(members, F.size("sketch"), _plausible(percent), "value long, node long, component long, n long")
+    members = members.join(mixed.filter("low <> high AND members > 2").select("value"), "value").join(sets.select("node", "n", "whole", "signature"), "node")
+    size = F.coalesce(F.length("signature"), F.size("whole"))
+    found = _in_blocks(members, size, _plausible(percent), "value long, node long, component long, n long")
     return found.distinct()
 
 
@@ -284,18 +332,20 @@ def group_alike(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     keys only name a group that has no other.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    rows = freeze(_sketches(docs, shingle), "sketches")
+    rows = freeze(_sketches(docs, shingle, percent), "sketches")
     numbered = rows.filter("n > 0").withColumn("row", F.monotonically_increasing_id())
     sets = numbered.groupBy("set_a", "set_b").agg(
         F.min("row").alias("node"), F.min("key").alias("first_key"),
-        F.min_by(F.struct("n", "text_hash", "sketch"), "row").alias("own"),
+        F.min_by(F.struct("n", "text_hash", "whole", "signature"), "row").alias("own"),
     )
     sets = freeze(sets.select("set_a", "set_b", "node", "first_key", "own.*"), "distinct-sets")
 
     lists = freeze(_lists(sets, percent), "lists")
     stars = lists.filter("node <> first").select("node", "first").distinct()
-    one, other = sets.select("node", "n", "sketch"), sets.select(F.col("node").alias("first"), F.col("n").alias("m"), F.col("sketch").alias("other"))
-    likely = freeze(stars.join(one, "node").join(other, "first").filter(_likely(percent)).select("node", "first"), "likely-pairs")
+    one = sets.select("node", "n", "whole", "signature")
+    other = one.toDF("first", "m", "other_whole", "other_signature")
+    pairs = stars.join(one, "node").join(other, "first").withColumn("same", _same_picks("signature", "other_signature"))
+    likely = freeze(pairs.filter(_likely(percent)).select("node", "first"), "likely-pairs")
 
     whole = _whole_sets(docs, sets, likely.select("node").union(likely.select("first")), shingle)
     pairs = likely.join(whole, "node").join(whole.select(F.col("node").alias("first"), F.col("shingles").alias("others")), "first")

@@ -7,8 +7,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from duka.llm.minhash import count_shared, group_alike, pairs_between_groups
+from duka.llm.minhash import _lists, _sketches, count_shared, group_alike, pairs_between_groups, signature
 
 
 def by_all_pairs(rows, shingle: int, percent: int) -> list[tuple]:
@@ -79,3 +80,20 @@ def test_pairs_of_different_groups():
     found = pairs_between_groups(sets, groups, everything, everything, lambda i, j, shared: shared >= 18)
     pairs = {(i, j) for i in range(12) for j in range(12) if abs(i - j) <= 2 and groups[i] != groups[j]}
     assert {frozenset(p) for p in found.tolist()} == {frozenset(p) for p in pairs}
+
+
+def test_signatures_agree_as_often_as_sets_are_alike():
+    rng = np.random.default_rng(4)
+    for shared in (0, 500, 900):
+        numbers = rng.integers(-(2**63), 2**63, 2000 - shared)
+        a, b = (np.frombuffer(signature(np.sort(s), 5000), np.uint8) for s in (numbers[:1000], numbers[-1000:]))
+        assert abs((a == b).mean() - shared / (2000 - shared)) < 0.04
+
+
+def test_common_shingles_alone_bring_no_documents_together(spark):
+    """Texts whose word pairs nearly all occur elsewhere too, but that aren't alike, don't meet in lists."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(150)}" for _ in range(160)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts)], "key long, text string").withColumn("text_hash", F.xxhash64("text"))
+    sets = _sketches(docs, 2, 80).withColumn("node", F.col("key"))
+    assert _lists(sets, 80).count() < 40
